@@ -90,34 +90,74 @@ class SuffixRules:
             return F.lit(None).cast("int")
         return expr
 
-    def parts(self, host: Column) -> dict[str, Column]:
-        """registered_domain, site_domain and subdomain of a lower-case host."""
-        labels = F.split(host, "\\.")
+    @staticmethod
+    def _registered(host: Column, labels: Column, depth: Column) -> Column:
         n = F.size(labels)
-        depth = self.suffix_depth(labels)
         ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
-        registered = (
-            F.when(host.isNull(), F.lit(None).cast("string"))
-            .when(ip | depth.isNull() | (n <= depth), F.lit(""))
-            .otherwise(F.array_join(F.slice(labels, n - depth, depth + 1), "."))
-        )
-        site = (
-            F.when(host.isNull(), F.lit(None).cast("string"))
-            .when(registered != "", registered)
-            .when(ip, host)
-            .when(depth.isNull(), F.element_at(labels, -1))
-            .otherwise(F.lit(""))
-        )
+        return (F.when(host.isNull(), F.lit(None).cast("string"))
+                .when(ip | depth.isNull() | (n <= depth), F.lit(""))
+                .otherwise(F.array_join(F.slice(labels, n - depth, depth + 1), ".")))
+
+    @staticmethod
+    def _site(host: Column, labels: Column, depth: Column, registered: Column) -> Column:
+        ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
+        return (F.when(host.isNull(), F.lit(None).cast("string"))
+                .when(registered != "", registered)
+                .when(ip, host)
+                .when(depth.isNull(), F.element_at(labels, -1))
+                .otherwise(F.lit("")))
+
+    @staticmethod
+    def _subdomain(host: Column, labels: Column, site: Column) -> Column:
+        n = F.size(labels)
         k = F.size(F.split(site, "\\."))
-        rest = F.when((site != "") & ~ip & (n > k), F.array_join(F.slice(labels, 1, n - k), ".")).otherwise(F.lit(""))
-        sub = F.when(host.isNull(), F.lit(None).cast("string")).otherwise(
-            F.regexp_replace(rest, F.lit("^www(\\.|$)"), F.lit("")))
-        return {"registered_domain": registered, "site_domain": site, "subdomain": sub}
+        ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
+        rest = (F.when((site != "") & ~ip & (n > k), F.array_join(F.slice(labels, 1, n - k), "."))
+                .otherwise(F.lit("")))
+        return F.when(host.isNull(), F.lit(None).cast("string")).otherwise(
+            F.regexp_replace(rest, "^www(\\.|$)", ""))
+
+    def add_parts(self, df: DataFrame, host_col: str, prefix: str = "",
+                  parts: tuple = ("registered_domain", "site_domain", "subdomain")) -> DataFrame:
+        """Add domain part columns for a lower-case host column, one stage at a time.
 
-    def url_parts(self, url: Column) -> dict[str, Column]:
-        """Domain parts of a raw URL (normalized first); NULL URL gives NULLs."""
-        host = F.when(url.isNotNull(), hostname(normalize_url(url)))
-        return self.parts(host)
+        Staging keeps the rule chain a single expression per row (Catalyst
+        does not re-inline a non-trivial column referenced several times).
+        """
+        host = F.col(host_col)
+        out = (df.withColumn("__lb", F.split(host, "\\."))
+               .withColumn("__dp", self.suffix_depth(F.col("__lb")))
+               .withColumn("__rd", self._registered(host, F.col("__lb"), F.col("__dp")))
+               .withColumn("__sd", self._site(host, F.col("__lb"), F.col("__dp"), F.col("__rd"))))
+        if "subdomain" in parts:
+            out = out.withColumn("__sub", self._subdomain(host, F.col("__lb"), F.col("__sd")))
+        names = {"registered_domain": "__rd", "site_domain": "__sd", "subdomain": "__sub"}
+        for part in parts:
+            out = out.withColumnRenamed(names[part], prefix + part)
+        return out.drop(*[c for c in ("__lb", "__dp", "__rd", "__sd", "__sub") if c in out.columns])
+
+    def add_url_parts(self, df: DataFrame, url_col: str, prefix: str = "",
+                      parts: tuple = ("registered_domain", "site_domain", "subdomain"),
+                      host_col: str | None = None) -> DataFrame:
+        """Domain parts of a raw URL column (normalized first); NULL URL gives NULLs."""
+        url = F.col(url_col)
+        tmp = host_col or "__host"
+        out = self.add_parts(df.withColumn(tmp, F.when(url.isNotNull(), hostname(normalize_url(url)))),
+                             tmp, prefix, parts)
+        return out if host_col else out.drop(tmp)
+
+    def site_domain_expr(self, host: Column) -> Column:
+        """Site domain of a host as one expression, for use inside lambdas.
+
+        Each intermediate value is bound once (a one-element ``transform``)
+        so the rule chain is not copied into every branch.
+        """
+        def let(value, body):
+            return F.element_at(F.transform(F.array(value), body), 1)
+
+        return let(host, lambda h: let(F.split(h, "\\."), lambda lb: let(
+            self.suffix_depth(lb), lambda d: let(
+                self._registered(h, lb, d), lambda r: self._site(h, lb, d, r)))))
 
     def site_domain_of_reference(self, ref: Column) -> Column:
         """Site domain of any reference (absolute, scheme-relative or mail link).
@@ -125,10 +165,14 @@ class SuffixRules:
         Removes a scheme, a leading //, everything after the host, user info
         and port, then applies the rules.
         """
-        s = F.regexp_replace(ref, F.lit("^[A-Za-z][A-Za-z0-9+.\\-]*:"), F.lit(""))
-        s = F.regexp_replace(s, F.lit("^//"), F.lit(""))
-        s = F.regexp_extract(s, "(?s)^([^/?#]*)", 1)
-        s = F.regexp_replace(s, F.lit("(?s)^.*@"), F.lit(""))
-        host = F.lower(F.when(s.startswith("["), F.regexp_extract(s, "^\\[([^\\]]*)", 1))
-                       .otherwise(F.regexp_extract(s, "(?s)^([^:]*)", 1)))
-        return self.parts(host)["site_domain"]
+        return self.site_domain_expr(reference_host(ref))
+
+
+def reference_host(ref: Column) -> Column:
+    """Lower-case host of a reference after dropping scheme, //, path, user info and port."""
+    s = F.regexp_replace(ref, "^[A-Za-z][A-Za-z0-9+.\\-]*:", "")
+    s = F.regexp_replace(s, "^//", "")
+    s = F.regexp_extract(s, "(?s)^([^/?#]*)", 1)
+    s = F.regexp_replace(s, "(?s)^.*@", "")
+    return F.lower(F.when(s.startswith("["), F.regexp_extract(s, "^\\[([^\\]]*)", 1))
+                   .otherwise(F.regexp_extract(s, "(?s)^([^:]*)", 1)))
