@@ -35,10 +35,12 @@ IPV4_STRICT = f"^{IPV4_OCTET}\\.{IPV4_OCTET}\\.{IPV4_OCTET}\\.{IPV4_OCTET}$"
 
 
 def normalize_url(url: Column) -> Column:
-    """Strip surrounding whitespace; prepend http:// unless the exact prefix is there."""
-    s = strip_ws(url)
-    return (F.when(s.startswith("http://") | s.startswith("https://"), s)
-            .otherwise(F.concat(F.lit("http://"), s)))
+    """Strip surrounding whitespace; prepend http:// unless the exact prefix is there.
+
+    One regex per step, each input used once, so the expression stays small
+    wherever it is embedded.
+    """
+    return F.regexp_replace(strip_ws(url), "^(?!https?://)", "http://")
 
 
 def authority(u: Column) -> Column:
@@ -51,11 +53,12 @@ def drop_userinfo(auth: Column) -> Column:
 
 
 def hostname(u: Column) -> Column:
-    """Host of a normalized URL: no user info, port or brackets; lower case."""
+    """Host of a normalized URL: no user info, port or brackets; lower case.
+
+    With a '[' the host is the bracketed text, else the text before any ':'.
+    """
     hostinfo = drop_userinfo(authority(u))
-    bracketed = F.regexp_extract(hostinfo, "(?s)\\[([^\\]]*)", 1)
-    plain = F.regexp_extract(hostinfo, "(?s)^([^:]*)", 1)
-    return F.lower(F.when(hostinfo.contains("["), bracketed).otherwise(plain))
+    return F.lower(F.regexp_replace(hostinfo, "(?s)^[^\\[]*\\[([^\\]]*).*$|^([^:]*).*$", "$1$2"))
 
 
 def simple_host(u: Column) -> Column:

@@ -111,8 +111,11 @@ def dns_features(df: DataFrame, dns: DataFrame, domain_col: str = "site_domain",
 
 def ipv4_to_long(addr: Column) -> Column:
     parts = F.split(addr, "\\.")
-    return (F.element_at(parts, 1).cast("long") * 16777216 + F.element_at(parts, 2).cast("long") * 65536
-            + F.element_at(parts, 3).cast("long") * 256 + F.element_at(parts, 4).cast("long"))
+
+    def octet(i):
+        return F.try_element_at(parts, F.lit(i)).try_cast("long")
+
+    return octet(1) * 16777216 + octet(2) * 65536 + octet(3) * 256 + octet(4)
 
 
 def _v4_value(text: str) -> int:
