@@ -109,3 +109,51 @@ def dedup_urls(df: DataFrame, mode: str = "load") -> DataFrame:
     return (df.withColumn("__key", dedup_key(F.col("url"), mode))
             .groupBy("__key").agg(first.alias("__first"))
             .select("__first.*"))
+
+
+# ---- The same queries stated in SQL (DuckDB, views named like the tables) ----
+
+FILTER_VALID_URLS_SQL = """
+SELECT row_id, url FROM url_feed
+WHERE (starts_with(url, 'http://') OR starts_with(url, 'https://')) AND length(url) > 10
+"""
+
+
+def clean_labels_sql() -> str:
+    from hookline.operators.sqltext import clean_label
+    return f"SELECT row_id, {clean_label('label')} AS label FROM url_feed WHERE {clean_label('label')} IS NOT NULL"
+
+
+def _tagged_sql() -> str:
+    from hookline.operators.sqltext import clean_label, stripped
+    return f"""tagged AS (
+  SELECT row_id, {stripped('url')} AS url,
+         CASE WHEN feed IN ('verified', 'line') THEN 1 WHEN feed IN ('zip_rank', 'csv_rank') THEN 0
+              WHEN feed = 'list' THEN {clean_label('label')} END AS label
+  FROM url_feed),
+merged AS (
+  SELECT url, label, min(row_id) AS first_row_id, count(*) AS copies
+  FROM tagged WHERE url IS NOT NULL AND label IS NOT NULL GROUP BY url, label)"""
+
+
+def merge_feeds_sql() -> str:
+    return f"WITH {_tagged_sql()} SELECT * FROM merged"
+
+
+def resolve_label_conflicts_sql() -> str:
+    return f"""WITH {_tagged_sql()}
+SELECT url, max(label) AS label, min(label) <> max(label) AS conflict FROM merged GROUP BY url"""
+
+
+def read_labelled_urls_sql() -> str:
+    from hookline.operators.sqltext import clean_label, stripped
+    return f"""SELECT row_id, {stripped('url')} AS url, {clean_label('label')} AS label FROM url_feed
+WHERE url IS NOT NULL AND {clean_label('label')} IS NOT NULL"""
+
+
+def dedup_urls_sql(mode: str = "load") -> str:
+    from hookline.operators.sqltext import stripped
+    key = "url" if mode == "load" else f"lower({stripped('url')})"
+    return f"""WITH r AS ({read_labelled_urls_sql()})
+SELECT row_id, url, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY row_id) AS rn FROM r) WHERE rn = 1"""

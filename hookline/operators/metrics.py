@@ -286,9 +286,9 @@ s AS (
          quantile_cont(value, 0.75) AS q3, list(value) AS v
   FROM long WHERE value IS NOT NULL GROUP BY model, metric)
 SELECT model, metric, mean, std, q1, median, q3,
-  list_min(list_filter(v, x -> x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS whisker_lo,
-  list_max(list_filter(v, x -> x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS whisker_hi,
-  list_sort(list_filter(v, x -> x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) AS outliers
+  list_min(list_filter(v, lambda x: x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS whisker_lo,
+  list_max(list_filter(v, lambda x: x >= q1 - 1.5 * (q3 - q1) AND x <= q3 + 1.5 * (q3 - q1))) AS whisker_hi,
+  list_sort(list_filter(v, lambda x: x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) AS outliers
 FROM s
 """
 

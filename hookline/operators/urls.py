@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hookline.functions.urls import (
-    indicator_columns, lexical_columns, normalize_url, reject_reason,
+    MAX_SCORABLE_LENGTH, indicator_columns, lexical_columns, normalize_url, reject_reason,
 )
 from hookline.schema import LEXICAL
 
@@ -45,3 +45,26 @@ def url_indicators(df: DataFrame, url_col: str = "url", keep: tuple = ("request_
     rows = df.filter(F.col(url_col).isNotNull())
     cols = indicator_columns(F.col(url_col))
     return rows.select(*keep, *[v.alias(k) for k, v in cols.items()])
+
+
+# ---- The same queries stated in SQL (DuckDB, views named like the tables) ----
+
+def lexical_features_sql() -> str:
+    from hookline.operators.sqltext import lexical_ctes
+    return f"""WITH {lexical_ctes('url_feed', 'row_id', 'url')}
+SELECT k AS row_id, url_length, digit_ratio, special_char_ratio, url_entropy, has_ip_address,
+       has_at_symbol, has_non_standard_port, uses_http, err AS extract_error FROM lex"""
+
+
+def extraction_fallback_sql() -> str:
+    from hookline.operators.sqltext import lexical_ctes
+    return f"""WITH {lexical_ctes('url_feed', 'row_id', 'url')}
+SELECT k AS row_id, err AS extract_error, url_length,
+       CASE WHEN err THEN -1 END::INTEGER AS domain_age_days FROM lex"""
+
+
+def normalize_urls_sql() -> str:
+    from hookline.operators.sqltext import normalized
+    return f"""SELECT request_id, {normalized('url')} AS url,
+  CASE WHEN url IS NULL THEN 'missing' WHEN length({normalized('url')}) > {MAX_SCORABLE_LENGTH} THEN 'too_long' END AS reject_reason
+FROM scan_requests"""

@@ -84,3 +84,29 @@ def read_url_list_csv(spark: SparkSession, path: str, label: int = 1) -> DataFra
     raw = spark.read.csv(path, header=True)
     col = "url" if "url" in raw.columns else ("URL" if "URL" in raw.columns else raw.columns[0])
     return read_url_list(raw.select(F.col(col).alias("url")), label, keep=())
+
+
+# ---- The same readers stated in SQL (DuckDB, views named like the tables) ----
+
+READ_VERIFIED_FEED_SQL = f"""
+SELECT entry_id, url, 1 AS label FROM (SELECT * FROM holdout_feed ORDER BY entry_id LIMIT {DEFAULT_LIMIT})
+WHERE verified IN ('yes', 'true') AND url IS NOT NULL
+"""
+
+
+def read_line_feed_sql() -> str:
+    from hookline.operators.sqltext import stripped
+    return f"""SELECT row_id, url, 1 AS label FROM (
+  SELECT row_id, {stripped('url')} AS url FROM url_feed WHERE feed = 'line' AND url IS NOT NULL)
+WHERE starts_with(url, 'http') ORDER BY row_id LIMIT {DEFAULT_LIMIT}"""
+
+
+def read_ranked_domains_sql() -> str:
+    from hookline.operators.sqltext import stripped
+    d = stripped("domain")
+    return f"""SELECT rank, 'https://' || {d} AS url, 0 AS label
+FROM (SELECT * FROM ranked_domains ORDER BY rank LIMIT {DEFAULT_LIMIT})
+WHERE domain IS NOT NULL AND {d} <> ''"""
+
+
+READ_URL_LIST_SQL = "SELECT row_id, url, 1 AS label FROM url_feed WHERE feed = 'list' AND url IS NOT NULL"
