@@ -103,3 +103,37 @@ def stratified_folds(df: DataFrame, k: int = 10, label_col: str = "label",
     """Fold 1..k per row so each class spreads evenly (sizes differ by at most one)."""
     ranked = hash_rank(df, [label_col], F.col("row_id"), "stratified_folds", seed, "__r")
     return ranked.withColumn("fold", (F.pmod(F.col("__r") - 1, F.lit(k)) + 1).cast("int")).drop("__r")
+
+
+SPLIT_PAIRS = [("train-val", "train", "val"), ("train-test", "train", "test"), ("val-test", "val", "test")]
+
+
+def audit_split_overlap(df: DataFrame, domain_col: str = "registered_domain", split_col: str = "split",
+                        examples: int = 5) -> DataFrame:
+    """Domains shared by each pair of splits, with a few train/test examples.
+
+    One aggregate per domain (which splits it occurs in), one global count,
+    and a bounded top-N for the examples.
+    """
+    per_domain = (df.filter(F.col(domain_col).isNotNull()).groupBy(domain_col)
+                  .agg(*[F.max(F.col(split_col) == s).alias(f"__in_{s}") for s in ("train", "val", "test")]))
+    counts = per_domain.agg(*[F.count_if(F.col(f"__in_{a}") & F.col(f"__in_{b}")).alias(f"__{a}_{b}")
+                              for _, a, b in SPLIT_PAIRS])
+    sample = [r[0] for r in per_domain.filter(F.col("__in_train") & F.col("__in_test"))
+              .select(domain_col).orderBy(domain_col).limit(examples).collect()]
+    pairs = ", ".join(f"'{name}', __{a}_{b}" for name, a, b in SPLIT_PAIRS)
+    stacked = counts.select(F.expr(f"stack({len(SPLIT_PAIRS)}, {pairs}) AS (pair, shared_domains)"))
+    ex = F.array(*[F.lit(x) for x in sample]).cast("array<string>")
+    return stacked.select("pair", F.col("shared_domains").cast("long").alias("shared_domains"),
+                          F.when(F.col("pair") == "train-test", ex)
+                          .otherwise(F.array().cast("array<string>")).alias("examples"))
+
+
+def dataset_summary(df: DataFrame, split_col: str = "split", label_col: str = "label",
+                    domain_col: str = "registered_domain") -> DataFrame:
+    """Rows, class counts and distinct domains per split and overall (split NULL)."""
+    return (df.rollup(split_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(label_col) == 1).alias("phishing"),
+        F.count_if(F.col(label_col) == 0).alias("legitimate"),
+        F.count_distinct(F.col(domain_col)).alias("distinct_domains")))
