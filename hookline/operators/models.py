@@ -109,7 +109,7 @@ def learner(name: str, n_features: int, n_rows: int, params: dict | None = None)
 
 
 def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c: float = 1.0,
-                  folds: int = 3) -> PipelineModel:
+                  folds: int = 3, calibrate: bool = True) -> PipelineModel:
     """Kernel SVM: optional Fourier map, LinearSVC, Platt scaling on out-of-fold margins."""
     n = train.count()
     stages = [assembler(features)]
@@ -124,6 +124,10 @@ def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c:
     svc = LinearSVC(featuresCol=col, regParam=1.0 / (c * max(n, 1)), maxIter=200, standardization=False)
     prep = PipelineModel(stages=stages)
     base = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    if not calibrate:
+        final = svc.fit(base)
+        base.unpersist()
+        return PipelineModel(stages=stages + [final, PlattCalibration()])
     # Out-of-fold margins for the calibration.
     folded = base.withColumn("__fold", F.pmod(F.xxhash64("row_id", F.lit(SEED)), F.lit(folds)))
     margins = None
@@ -150,7 +154,8 @@ def fit_model(name: str, train: DataFrame, features: list[str], params: dict | N
         start = time.time()
         if name == "svm":
             p = params or {}
-            model = _svm_pipeline(train, features, p.get("kernel", "rbf"), p.get("C", 1.0))
+            model = _svm_pipeline(train, features, p.get("kernel", "rbf"), p.get("C", 1.0),
+                                  calibrate=p.get("calibrate", True))
         else:
             model = Pipeline(stages=[assembler(features), learner(name, len(features), n, params)]).fit(train)
         return model, time.time() - start

@@ -255,3 +255,14 @@ def preprocessing_profile(features: list[str], imputer: MedianImputerModel, capp
     schema = ("feature string, position int, median double, cap_lo double, cap_hi double, mean double, "
               "std double, train_rows bigint, val_rows bigint, test_rows bigint")
     return spark.createDataFrame(rows, schema)
+
+
+class SentinelToNull(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage form of ``sentinel_to_null``."""
+
+    def __init__(self, inputCols: list[str] | None = None):
+        super().__init__()
+        self._set(inputCols=inputCols or list(WHOIS_DAYS))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return sentinel_to_null(df, self.getInputCols())

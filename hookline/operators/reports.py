@@ -68,3 +68,53 @@ SELECT host, count(*)::BIGINT AS url_count, avg(entropy) AS mean_entropy,
        avg(digit_ratio) AS mean_digit_ratio, avg(is_http) AS http_share
 FROM h GROUP BY host ORDER BY mean_entropy DESC, host ASC
 """
+
+
+def feed_quality_report(url_feed: DataFrame) -> DataFrame:
+    """Per feed: rows, missing, unparseable, invalid, badly labelled and repeated URLs, seen range.
+
+    One hash aggregate per feed plus one per (feed, url) for the repeats;
+    both combine map-side.
+    """
+    from hookline.functions.urls import normalize_url, parse_error
+    from hookline.operators.corpus import clean_label, is_valid_url
+    url = F.col("url")
+    trimmed = strip_ws(url)
+    per_row = url_feed.select(
+        "feed", "seen_at", url.isNull().alias("__null"),
+        (url.isNotNull() & parse_error(url, normalize_url(url))).alias("__bad"),
+        (url.isNotNull() & ~is_valid_url(trimmed)).alias("__invalid"),
+        clean_label(F.col("label")).isNull().alias("__badlabel"), trimmed.alias("__t"))
+    base = per_row.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("__null").alias("null_urls"),
+        F.count_if("__bad").alias("unparseable_urls"), F.count_if("__invalid").alias("invalid_urls"),
+        F.count_if("__badlabel").alias("bad_labels"), F.count_if(~F.col("__null")).alias("__nonnull"),
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+    distinct = (per_row.filter(~F.col("__null")).groupBy("feed", "__t").agg(F.lit(1).alias("__one"))
+                .groupBy("feed").agg(F.count(F.lit(1)).alias("__distinct")))
+    out = base.join(distinct, "feed", "left")
+    return out.select("feed", "rows", "null_urls", "unparseable_urls", "invalid_urls", "bad_labels",
+                      (F.col("__nonnull") - F.coalesce(F.col("__distinct"), F.lit(0))).alias("repeat_rows"),
+                      "first_seen", "last_seen").orderBy("feed")
+
+
+def domain_profile(url_feed: DataFrame, rules, whois: DataFrame, dns: DataFrame, as_of) -> DataFrame:
+    """Per registered domain: URL rows, distinct URLs, phishing rows, WHOIS age and DNS presence.
+
+    URL rows are aggregated per domain first (map-side combine absorbs hot
+    domains), then the much smaller domain table is joined to WHOIS and DNS.
+    """
+    from hookline.operators.corpus import clean_label
+    from hookline.operators.enrich import dns_features, whois_features
+    rows = url_feed.select("url", clean_label(F.col("label")).alias("__label")).filter(
+        F.col("url").isNotNull() & F.col("__label").isNotNull())
+    rows = rules.add_url_parts(rows, "url", parts=("registered_domain",))
+    per_url = rows.groupBy("registered_domain", strip_ws(F.col("url")).alias("__t")).agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("__label") == 1).alias("__p"))
+    per_domain = per_url.groupBy("registered_domain").agg(
+        F.sum("__n").alias("url_rows"), F.count(F.lit(1)).alias("distinct_urls"), F.sum("__p").alias("phishing_rows"))
+    enriched = whois_features(per_domain, whois, as_of, domain_col="registered_domain", error_col=None)
+    enriched = dns_features(enriched, dns, domain_col="registered_domain", error_col=None)
+    return enriched.select("registered_domain", F.col("url_rows").cast("long"), "distinct_urls",
+                           F.col("phishing_rows").cast("long"), "domain_age_days", "whois_data_available",
+                           "has_ns_record", "num_name_servers").orderBy(F.desc("phishing_rows"), "registered_domain")

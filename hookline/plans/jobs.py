@@ -266,3 +266,70 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.metric_matrix(_scores(spark, root))
+
+
+# ---- Monitoring reports and sketches ------------------------------------------
+
+def sentinel_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """WHOIS day features with the -1 sentinel turned into NULL."""
+    from hookline.operators.preprocess import sentinel_to_null as to_null
+    return to_null(whois_features(spark, root))
+
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-feed counts of missing, unparseable, invalid, badly labelled and repeated rows."""
+    return reports.feed_quality_report(read_table(spark, root, "url_feed"))
+
+
+def domain_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered domain: volume, phishing rows, WHOIS age and DNS presence."""
+    return reports.domain_profile(read_table(spark, root, "url_feed"), rules_of(spark, root),
+                                  read_table(spark, root, "whois_records"), read_table(spark, root, "dns_records"),
+                                  AS_OF)
+
+
+def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of URL length and digit ratio over the whole corpus (1% rank error)."""
+    from hookline.operators.sketches import approx_quantiles
+    lex = urls.lexical_features(read_table(spark, root, "url_feed")).filter(~F.col("extract_error"))
+    return approx_quantiles(lex, ["url_length", "digit_ratio"])
+
+
+def approx_distinct_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct registered domains per feed and overall."""
+    from hookline.operators.sketches import approx_distinct
+    feed = read_table(spark, root, "url_feed").select("feed", "url").filter(F.col("url").isNotNull())
+    rows = rules_of(spark, root).add_url_parts(feed, "url", parts=("registered_domain",))
+    return approx_distinct(rows, "registered_domain", "feed")
+
+
+def top_hosts_approx(spark: SparkSession, root: str, support: float = 0.005) -> DataFrame:
+    """Hosts (last two labels) carrying at least ``support`` of all corpus URLs."""
+    from hookline.functions.urls import normalize_url, simple_host
+    from hookline.operators.sketches import heavy_hitters
+    feed = read_table(spark, root, "url_feed").filter(F.col("url").isNotNull())
+    host = simple_host(normalize_url(F.col("url")))
+    labels = F.split(host, "\\.")
+    key = F.when(F.size(labels) >= 2, F.array_join(F.slice(labels, -2, 2), ".")).otherwise(host)
+    return heavy_hitters(feed.select(key.alias("host_key")), "host_key", support)
+
+
+def write_results(spark: SparkSession, root: str) -> DataFrame:
+    """Comparison CSV, one text report per model and a JSON results file; the CSV read back."""
+    from hookline.session import fresh_dir
+    from hookline.sources import sinks
+    test = _scores(spark, root).filter(F.col("split") == "test")
+    cm = metrics.confusion_matrix(test, ["model"])
+    cols = metrics.metric_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
+    table = cm.select("model", "tn", "fp", "fn", "tp",
+                      *[F.round(cols[c], 4).alias(c) for c in ["accuracy", "precision", "recall", "f1"]])
+    folder = fresh_dir(spark, "results")
+    table.coalesce(1).write.option("header", "true").csv(f"{folder}/comparison")
+    report = F.format_string(
+        "model: %s\ntn: %d fp: %d fn: %d tp: %d\naccuracy: %.4f precision: %.4f recall: %.4f f1: %.4f\n",
+        "model", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
+    sinks.write_text_reports(table.withColumn("__report", report), f"{folder}/reports", "model", "__report")
+    sinks.write_json_rows(table, f"{folder}/results")
+    schema = ("model string, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, precision double, "
+              "recall double, f1 double")
+    return spark.read.schema(schema).option("header", "true").csv(f"{folder}/comparison")
