@@ -3,9 +3,10 @@
 Training rows are placed in a grid over (at most three) coordinates of an
 orthonormal projection of the features; a projection never lengthens a
 distance, so a query whose k-th nearest candidate lies within the searched
-cube is provably exact.  Each query first searches the cells within one step
-of its own; queries whose k-th distance is not yet covered search a cube
-twice as wide in the next round, and so on.  Repeated training vectors are
+cube is provably exact.  Each round a query searches its own cell and the 26
+around it; queries whose k-th distance is not yet covered move to the next
+round, where the cells are twice as wide, so the join fan-out stays at 27
+cells per query however far the search must reach.  Repeated training vectors are
 first cut to their k smallest row_ids (only those can ever be chosen), with a
 salted two-level pass so a hot vector spreads over many tasks.
 """
@@ -79,53 +80,54 @@ class KnnModel:
             cols.append(expr.alias(f"__g{i}"))
         return df.select("*", *cols)
 
-    def _cells(self, df: DataFrame) -> DataFrame:
-        df = self._project(df, self.features, self.basis)
-        cell = [F.floor((F.col(f"__g{i}") - F.lit(self.lows[i])) / F.lit(self.side)).cast("long")
-                for i in range(len(self.basis))]
-        return df.withColumn("__cell", F.array(*cell))
+    def _projected(self, df: DataFrame) -> DataFrame:
+        return self._project(df, self.features, self.basis)
+
+    def _cell(self, side: float) -> F.Column:
+        return F.array(*[F.floor((F.col(f"__g{i}") - F.lit(self.lows[i])) / F.lit(side)).cast("long")
+                         for i in range(len(self.basis))])
 
     def transform(self, query: DataFrame, keep: tuple = ("row_id", "split")) -> DataFrame:
         """``prediction`` and ``probability`` (share of phishing among the k nearest)."""
-        spark = query.sparkSession
         k, dims = self.k, len(self.basis)
-        train = self._cells(self.train).select(
-            F.col("row_id").alias("__tid"), F.col("label").alias("__tl"), "__cell",
+        kept = [c for c in keep if c in query.columns]
+        train = self._projected(self.train).select(
+            F.col("row_id").alias("__tid"), F.col("label").alias("__tl"),
+            *[F.col(f"__g{i}") for i in range(dims)],
             *[F.col(f).alias(f"__t_{f}") for f in self.features]).persist(StorageLevel.MEMORY_AND_DISK)
-        q = self._cells(query.select(*[c for c in keep if c in query.columns], *self.features)
-                        .withColumn("__qid", F.monotonically_increasing_id()))
+        q = self._projected(query.select(*kept, *self.features)).withColumn("__qid", F.monotonically_increasing_id())
         pending = q.persist(StorageLevel.MEMORY_AND_DISK)
+        offsets = F.array(*[F.array(*[F.lit(x) for x in o])
+                            for o in itertools.product((-1, 0, 1), repeat=dims)])
         results = []
-        radius = 1
+        side = self.side
         while True:
-            offsets = [list(o) for o in itertools.product(range(-radius, radius + 1), repeat=dims)]
-            last = radius * self.side >= self.span
-            cand = (pending.withColumn("__off", F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])))
+            last = side >= self.span
+            tcells = train.withColumn("__cell", self._cell(side)).drop(*[f"__g{i}" for i in range(dims)])
+            cand = (pending.withColumn("__cell", self._cell(side))
+                    .withColumn("__off", F.explode(offsets))
                     .withColumn("__cell", F.transform("__cell", lambda c, i: c + F.col("__off")[i]))
-                    .join(train, "__cell"))
-            dist = F.sqrt(sum((F.col(f).cast("double") - F.col(f"__t_{f}").cast("double")) ** 2 for f in self.features))
-            cand = cand.withColumn("__dist", dist)
+                    .join(tcells, "__cell"))
+            dist = F.sqrt(sum((F.col(f).cast("double") - F.col(f"__t_{f}").cast("double")) ** 2
+                              for f in self.features))
             w = Window.partitionBy("__qid").orderBy("__dist", "__tid")
-            top = cand.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k)
+            top = cand.withColumn("__dist", dist).withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k)
             summary = top.groupBy("__qid").agg(F.count(F.lit(1)).alias("__n"), F.max("__dist").alias("__kd"),
                                                F.avg(F.col("__tl").cast("double")).alias("probability"))
-            done_cond = (F.col("__n") >= k) & (F.col("__kd") <= F.lit(radius * self.side))
-            if last:
-                done_cond = F.lit(True)
+            done_cond = F.lit(True) if last else (F.col("__n") >= k) & (F.col("__kd") <= F.lit(side))
             checked = summary.withColumn("__done", done_cond).persist(StorageLevel.MEMORY_AND_DISK)
             done = checked.filter("__done").select("__qid", "probability")
-            results.append(pending.join(done, "__qid").select(*[c for c in keep if c in query.columns],
-                                                              "probability"))
-            remaining = pending.join(checked.filter("__done").select("__qid"), "__qid", "left_anti")
+            results.append(pending.join(done, "__qid").select(*kept, "probability"))
+            remaining = pending.join(done.select("__qid"), "__qid", "left_anti")
             if last or remaining.limit(1).count() == 0:
                 break
             pending = remaining.persist(StorageLevel.MEMORY_AND_DISK)
-            radius *= 2
+            side *= 2
         out = results[0]
         for r in results[1:]:
             out = out.unionByName(r)
         return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).select(
-            *[c for c in keep if c in query.columns], "prediction", "probability")
+            *kept, "prediction", "probability")
 
     def save(self, path: str) -> None:
         self.train.write.mode("errorifexists").parquet(f"{path}/train")
