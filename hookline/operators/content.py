@@ -152,9 +152,17 @@ def iframe_columns(iframes: Column) -> dict[str, Column]:
     return {"num_iframes": F.size(frames), "hidden_or_suspicious_iframe": F.exists(frames, hidden)}
 
 
-def page_features(fetches: DataFrame, rules: SuffixRules) -> DataFrame:
-    """Ten content features per crawl row; failures and pages without HTML give 0."""
-    j = parse_pages(fetches, keep=("url", "success", "final_url"))
+CONTENT_ORDER = ["num_forms", "has_password_field", "has_identity_field", "has_sensitive_input",
+                 "has_external_form_action", "has_insecure_form_action", "credential_language_present",
+                 "brand_domain_mismatch", "num_iframes", "hidden_or_suspicious_iframe"]
+
+
+def page_features(fetches: DataFrame, rules: SuffixRules, extra: tuple = ()) -> DataFrame:
+    """Ten content features per crawl row; failures and pages without HTML give 0.
+
+    ``extra`` crawl columns pass through the parse unchanged.
+    """
+    j = parse_pages(fetches, keep=tuple(dict.fromkeys(("url", "success", "final_url") + tuple(extra))))
     j = rules.add_url_parts(j, "url", prefix="__own_", parts=("site_domain",))
     j = rules.add_url_parts(j, "final_url", prefix="__fin_", parts=("site_domain",))
     ok = F.coalesce(F.col("success"), F.lit(False)) & F.col("text").isNotNull()
@@ -165,7 +173,7 @@ def page_features(fetches: DataFrame, rules: SuffixRules) -> DataFrame:
     cols["credential_language_present"] = credential_column(F.col("text"))
     cols["brand_domain_mismatch"] = brand_mismatch_column(F.col("title"), F.col("text"), F.col("__own_site_domain"))
     cols.update(iframe_columns(F.col("iframes")))
-    order = ["num_forms", "has_password_field", "has_identity_field", "has_sensitive_input",
-             "has_external_form_action", "has_insecure_form_action", "credential_language_present",
-             "brand_domain_mismatch", "num_iframes", "hidden_or_suspicious_iframe"]
-    return j.select("url", *[F.when(ok, cols[c].cast("int")).otherwise(F.lit(0)).alias(c) for c in order])
+    passthrough = [c for c in dict.fromkeys(("url",) + tuple(extra))]
+    passthrough += [c for c in ("__own_site_domain", "__fin_site_domain") if extra]
+    return j.select(*passthrough,
+                    *[F.when(ok, cols[c].cast("int")).otherwise(F.lit(0)).alias(c) for c in CONTENT_ORDER])

@@ -21,15 +21,11 @@ from hookline.schema import CONTENT, FEATURE_NAMES, FEATURES, LEXICAL, RETRIEVAL
 
 
 def fetch_features(fetches: DataFrame, rules: SuffixRules) -> DataFrame:
-    """One row per crawled URL with its ten content and four retrieval features."""
-    content = page_features(fetches, rules)
-    meta = rules.add_url_parts(fetches.select("url", "success", "status_code", "redirect_count", "final_url"),
-                               "url", prefix="__own_", parts=("site_domain",))
-    meta = rules.add_url_parts(meta, "final_url", prefix="__fin_", parts=("site_domain",))
+    """One row per crawled URL with its ten content and four retrieval features (one pass)."""
+    pages = page_features(fetches, rules, extra=("success", "status_code", "redirect_count"))
     ret = retrieval_columns(F.col("success"), F.col("status_code"), F.col("redirect_count"),
                             F.col("__own_site_domain"), F.col("__fin_site_domain"))
-    meta = meta.select("url", *[v.cast("int").alias(k) for k, v in ret.items()])
-    return meta.join(content, "url", "left")
+    return pages.select("url", *CONTENT, *[ret[c].cast("int").alias(c) for c in RETRIEVAL])
 
 
 def extract_features(urls: DataFrame, rules: SuffixRules, whois: DataFrame, dns: DataFrame,

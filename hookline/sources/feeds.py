@@ -110,3 +110,46 @@ WHERE domain IS NOT NULL AND {d} <> ''"""
 
 
 READ_URL_LIST_SQL = "SELECT row_id, url, 1 AS label FROM url_feed WHERE feed = 'list' AND url IS NOT NULL"
+
+
+def _unzip_lines(batches):
+    import io
+    import zipfile
+
+    import pandas as pd
+    for pdf in batches:
+        out_path, out_no, out_line = [], [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                names = archive.namelist()
+                if not names:
+                    continue
+                text = archive.read(names[0]).decode("utf-8", errors="replace")
+            for number, line in enumerate(text.splitlines(), start=1):
+                out_path.append(path)
+                out_no.append(number)
+                out_line.append(line)
+        yield pd.DataFrame({"path": out_path, "line_no": out_no, "line": out_line})
+
+
+def read_ranked_zip(spark: SparkSession, path: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The first member of each zip archive: headerless ``rank,domain`` lines.
+
+    Of the first ``limit`` lines, those with at least two fields give
+    https URLs with label 0.  Each archive is expanded in its own task.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    lines = files.mapInPandas(_unzip_lines, "path string, line_no long, line string")
+    first = lines.orderBy("path", "line_no").limit(limit)
+    parts = F.split(F.col("line"), ",")
+    domain = strip_ws(F.try_element_at(parts, F.lit(2)))
+    return (first.filter((F.size(parts) >= 2) & (domain != ""))
+            .select(F.col("line_no").alias("rank"), F.concat(F.lit("https://"), domain).alias("url"),
+                    F.lit(0).alias("label")))
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled URL CSV whose header names may be padded or upper case; needs url and label."""
+    from hookline.operators.corpus import read_labelled_urls
+    raw = spark.read.options(header="true", escape='"', multiLine="true").csv(path)
+    return read_labelled_urls(raw)
