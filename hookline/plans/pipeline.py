@@ -301,7 +301,7 @@ def evaluate_external_holdout(spark: SparkSession, root: str) -> DataFrame:
     rows = build_external_holdout_rows(spark, root)
     feats = _enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"))
     prep = PipelineModel.load(f"{store}/preprocessing")
-    prepared = prep.transform(feats.drop("url", "extract_error")).join(feats.select("row_id", "label"), "row_id")
+    prepared = prep.transform(feats.drop("url", "extract_error"))
     scored = score_with(spark, store, name, prepared, keep=("row_id", "label"))
     m = metrics.classification_metrics(scored.withColumn("__g", F.lit(1)), ["__g"])
     n = scored.groupBy(F.lit(1).alias("__g")).agg(F.count(F.lit(1)).alias("n"))
