@@ -118,3 +118,22 @@ def domain_profile(url_feed: DataFrame, rules, whois: DataFrame, dns: DataFrame,
     return enriched.select("registered_domain", F.col("url_rows").cast("long"), "distinct_urls",
                            F.col("phishing_rows").cast("long"), "domain_age_days", "whois_data_available",
                            "has_ns_record", "num_name_servers").orderBy(F.desc("phishing_rows"), "registered_domain")
+
+
+def feed_quality_report_sql() -> str:
+    """The feed quality report stated in SQL over a view named url_feed."""
+    from hookline.operators.sqltext import clean_label, lexical_ctes, stripped
+    t = stripped("url")
+    return f"""WITH {lexical_ctes('url_feed', 'row_id', 'url')},
+r AS (
+  SELECT f.feed, f.seen_at, f.url IS NULL AS is_null, f.url IS NOT NULL AND lex.err AS bad,
+         f.url IS NOT NULL AND NOT coalesce((starts_with({t}, 'http://') OR starts_with({t}, 'https://'))
+                                             AND length({t}) > 10, false) AS invalid,
+         {clean_label('f.label')} IS NULL AS bad_label, {t} AS trimmed
+  FROM url_feed f JOIN lex ON lex.k = f.row_id)
+SELECT feed, count(*)::BIGINT AS rows, count(*) FILTER (WHERE is_null)::BIGINT AS null_urls,
+       count(*) FILTER (WHERE bad)::BIGINT AS unparseable_urls, count(*) FILTER (WHERE invalid)::BIGINT AS invalid_urls,
+       count(*) FILTER (WHERE bad_label)::BIGINT AS bad_labels,
+       (count(*) FILTER (WHERE NOT is_null) - count(DISTINCT trimmed))::BIGINT AS repeat_rows,
+       min(seen_at) AS first_seen, max(seen_at) AS last_seen
+FROM r GROUP BY feed ORDER BY feed"""

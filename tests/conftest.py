@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -39,6 +40,10 @@ def _norm(v):
         return ("~null",)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+        return ts.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return ("~null",)

@@ -12,6 +12,7 @@ from .conftest import assert_same_rows, data_dir, duck
 
 CASES = {
     "site_risk_summary": reports.site_risk_summary_sql,
+    "feed_quality_report": reports.feed_quality_report_sql,
     "lexical_features": urls.lexical_features_sql,
     "extraction_fallback": urls.extraction_fallback_sql,
     "normalize_urls": urls.normalize_urls_sql,
