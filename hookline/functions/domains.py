@@ -63,26 +63,30 @@ class SuffixRules:
         depths = list(self.normal) + list(self.wildcard) + list(self.exception)
         return max(depths) if depths else 0
 
-    def suffix_depth(self, labels: Column) -> Column:
+    @staticmethod
+    def label_count(host: Column) -> Column:
+        return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+    @staticmethod
+    def tail(host: Column, d: int) -> Column:
+        """The last ``d`` dot-separated labels of ``host`` (string work, no arrays)."""
+        return F.regexp_extract(host, "(" + "[^.]*\\." * (d - 1) + "[^.]*)$", 1)
+
+    def suffix_depth(self, host: Column, n: Column) -> Column:
         """Number of trailing labels forming the public suffix; NULL if no rule matches.
 
         The longest match wins; at equal length an exception beats a normal
         rule, which beats a wildcard.  An exception's suffix drops its first label.
         """
-        n = F.size(labels)
-
-        def tail(d: int) -> Column:
-            return F.array_join(F.slice(labels, n - d + 1, F.lit(d)), ".")
-
         expr = None
         for d in range(self.max_depth, 0, -1):
             checks = []
             if self.exception.get(d):
-                checks.append((tail(d).isin(self.exception[d]), d - 1))
+                checks.append((self.tail(host, d).isin(self.exception[d]), d - 1))
             if self.normal.get(d):
-                checks.append((tail(d).isin(self.normal[d]), d))
+                checks.append((self.tail(host, d).isin(self.normal[d]), d))
             if self.wildcard.get(d) and d >= 2:
-                checks.append((tail(d - 1).isin(self.wildcard[d]), d))
+                checks.append((self.tail(host, d - 1).isin(self.wildcard[d]), d))
             for cond, depth in checks:
                 cond = (n >= d) & cond
                 expr = F.when(cond, F.lit(depth)) if expr is None else expr.when(cond, F.lit(depth))
@@ -90,30 +94,29 @@ class SuffixRules:
             return F.lit(None).cast("int")
         return expr
 
-    @staticmethod
-    def _registered(host: Column, labels: Column, depth: Column) -> Column:
-        n = F.size(labels)
+    def _registered(self, host: Column, n: Column, depth: Column) -> Column:
         ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
+        pick = None
+        for d in range(0, self.max_depth + 1):
+            pick = (F.when(depth == d, self.tail(host, d + 1)) if pick is None
+                    else pick.when(depth == d, self.tail(host, d + 1)))
         return (F.when(host.isNull(), F.lit(None).cast("string"))
                 .when(ip | depth.isNull() | (n <= depth), F.lit(""))
-                .otherwise(F.array_join(F.slice(labels, n - depth, depth + 1), ".")))
+                .otherwise(pick))
 
-    @staticmethod
-    def _site(host: Column, labels: Column, depth: Column, registered: Column) -> Column:
+    def _site(self, host: Column, depth: Column, registered: Column) -> Column:
         ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
         return (F.when(host.isNull(), F.lit(None).cast("string"))
                 .when(registered != "", registered)
                 .when(ip, host)
-                .when(depth.isNull(), F.element_at(labels, -1))
+                .when(depth.isNull(), self.tail(host, 1))
                 .otherwise(F.lit("")))
 
     @staticmethod
-    def _subdomain(host: Column, labels: Column, site: Column) -> Column:
-        n = F.size(labels)
-        k = F.size(F.split(site, "\\."))
+    def _subdomain(host: Column, site: Column) -> Column:
         ip = F.coalesce(host.rlike(IPV4_STRICT), F.lit(False))
-        rest = (F.when((site != "") & ~ip & (n > k), F.array_join(F.slice(labels, 1, n - k), "."))
-                .otherwise(F.lit("")))
+        keep = F.length(host) - F.length(site) - 1
+        rest = F.when((site != "") & ~ip & (keep > 0), F.substring(host, 1, keep)).otherwise(F.lit(""))
         return F.when(host.isNull(), F.lit(None).cast("string")).otherwise(
             F.regexp_replace(rest, "^www(\\.|$)", ""))
 
@@ -125,16 +128,16 @@ class SuffixRules:
         does not re-inline a non-trivial column referenced several times).
         """
         host = F.col(host_col)
-        out = (df.withColumn("__lb", F.split(host, "\\."))
-               .withColumn("__dp", self.suffix_depth(F.col("__lb")))
-               .withColumn("__rd", self._registered(host, F.col("__lb"), F.col("__dp")))
-               .withColumn("__sd", self._site(host, F.col("__lb"), F.col("__dp"), F.col("__rd"))))
+        out = (df.withColumn("__n", self.label_count(host))
+               .withColumn("__dp", self.suffix_depth(host, F.col("__n")))
+               .withColumn("__rd", self._registered(host, F.col("__n"), F.col("__dp")))
+               .withColumn("__sd", self._site(host, F.col("__dp"), F.col("__rd"))))
         if "subdomain" in parts:
-            out = out.withColumn("__sub", self._subdomain(host, F.col("__lb"), F.col("__sd")))
+            out = out.withColumn("__sub", self._subdomain(host, F.col("__sd")))
         names = {"registered_domain": "__rd", "site_domain": "__sd", "subdomain": "__sub"}
         for part in parts:
             out = out.withColumnRenamed(names[part], prefix + part)
-        return out.drop(*[c for c in ("__lb", "__dp", "__rd", "__sd", "__sub") if c in out.columns])
+        return out.drop(*[c for c in ("__n", "__dp", "__rd", "__sd", "__sub") if c in out.columns])
 
     def add_url_parts(self, df: DataFrame, url_col: str, prefix: str = "",
                       parts: tuple = ("registered_domain", "site_domain", "subdomain"),
@@ -155,9 +158,9 @@ class SuffixRules:
         def let(value, body):
             return F.element_at(F.transform(F.array(value), body), 1)
 
-        return let(host, lambda h: let(F.split(h, "\\."), lambda lb: let(
-            self.suffix_depth(lb), lambda d: let(
-                self._registered(h, lb, d), lambda r: self._site(h, lb, d, r)))))
+        return let(host, lambda h: let(self.label_count(h), lambda n: let(
+            self.suffix_depth(h, n), lambda d: let(
+                self._registered(h, n, d), lambda r: self._site(h, d, r)))))
 
     def site_domain_of_reference(self, ref: Column) -> Column:
         """Site domain of any reference (absolute, scheme-relative or mail link).

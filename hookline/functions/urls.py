@@ -67,23 +67,17 @@ def simple_host(u: Column) -> Column:
     return F.lower(F.regexp_extract(drop_userinfo(after), "(?s)^([^:]*)", 1))
 
 
-def port_text(u: Column) -> Column:
-    """Port text after the first ':' of the host part, or NULL when there is no ':'."""
-    hostinfo = F.regexp_replace(drop_userinfo(authority(u)), F.lit("\\[[^\\]]*\\]"), F.lit(""))
-    return F.when(hostinfo.contains(":"),
-                  F.regexp_extract(hostinfo, "(?s)^[^:]*:(.*)$", 1))
-
+# Port text that is a valid port number (leading zeros allowed), and one that is a
+# valid port other than 0, 80 and 443.
+VALID_PORT = "^0*(?:[0-9]{1,4}|[1-5][0-9]{4}|6[0-4][0-9]{3}|65[0-4][0-9]{2}|655[0-2][0-9]|6553[0-5])$"
+NON_STANDARD_PORT = ("^0*+(?!(?:80|443)$)(?:[1-9][0-9]{0,3}|[1-5][0-9]{4}|6[0-4][0-9]{3}|65[0-4][0-9]{2}"
+                     "|655[0-2][0-9]|6553[0-5])$")
 
-def _port_value(p: Column) -> Column:
-    trimmed = F.regexp_replace(p, F.lit("^0+(?=.)"), F.lit(""))
-    return F.when(p.rlike("^[0-9]+$") & (F.length(trimmed) <= 5), trimmed.cast("int"))
 
-
-def port_number(u: Column) -> Column:
-    """The explicit port as an int, NULL when absent or invalid."""
-    p = port_text(u)
-    v = _port_value(p)
-    return F.when((F.length(p) > 0) & (v <= 65535), v)
+def port_text(u: Column) -> Column:
+    """Text after the first ':' of the host part ('' when there is none)."""
+    hostinfo = F.regexp_replace(drop_userinfo(authority(u)), "\\[[^\\]]*\\]", "")
+    return F.regexp_extract(hostinfo, "(?s)^[^:]*:(.*)$", 1)
 
 
 def parse_error(url: Column, u: Column) -> Column:
@@ -92,12 +86,9 @@ def parse_error(url: Column, u: Column) -> Column:
     Unbalanced brackets, or a non-empty port that is not all ASCII digits or
     exceeds 65535, make a URL unparseable.
     """
-    auth = authority(u)
-    bad_brackets = auth.rlike("\\[[^\\]]*\\z") | auth.rlike("\\A[^\\[]*\\]")
-    p = port_text(u)
-    v = _port_value(p)
-    bad_port = (F.length(p) > 0) & (v.isNull() | (v > 65535))
-    return url.isNull() | bad_brackets | F.coalesce(bad_port, F.lit(False))
+    bad_brackets = authority(u).rlike("\\[[^\\]]*\\z|\\A[^\\[]*\\]")
+    bad_port = port_text(u).rlike(f"(?s)^(?!{VALID_PORT[1:-1]}$).+$")
+    return url.isNull() | F.coalesce(bad_brackets | bad_port, F.lit(False))
 
 
 def is_ipv4(host: Column) -> Column:
@@ -115,7 +106,6 @@ def lexical_columns(url: Column) -> dict[str, Column]:
     denom = F.greatest(n, F.lit(1)).cast("double")
     d = decimal_class()
     ip_pattern = f"^https?://{d}{{1,3}}\\.{d}{{1,3}}\\.{d}{{1,3}}\\.{d}{{1,3}}"
-    port = port_number(u)
     raw = {
         "url_length": n.cast("int"),
         "digit_ratio": count_matches(u, digit_class()) / denom,
@@ -123,8 +113,7 @@ def lexical_columns(url: Column) -> dict[str, Column]:
         "url_entropy": shannon_entropy(u),
         "has_ip_address": u.rlike(ip_pattern).cast("int"),
         "has_at_symbol": u.contains("@").cast("int"),
-        "has_non_standard_port": F.coalesce(
-            (port.isNotNull() & ~port.isin(0, 80, 443)).cast("int"), F.lit(0)),
+        "has_non_standard_port": F.coalesce(port_text(u).rlike(NON_STANDARD_PORT).cast("int"), F.lit(0)),
         "uses_http": u.startswith("http://").cast("int"),
     }
     out = {}

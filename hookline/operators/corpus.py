@@ -29,12 +29,13 @@ def filter_valid_urls(df: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def clean_label(raw: Column) -> Column:
-    """Raw label text to 0/1: parse as a number, truncate toward zero, else NULL."""
-    text = strip_ws(raw.cast("string"))
-    as_double = text.try_cast("double")
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(1e18))
-    truncated = F.when(finite, as_double.cast("long"))
-    return F.when(truncated.isin(0, 1), truncated.cast("int"))
+    """Raw label text to 0/1: parse as a number, truncate toward zero, else NULL.
+
+    One chain with each step used once (NaN becomes NULL, the cast to int
+    truncates, the map keeps only 0 and 1), so it stays small inside filters.
+    """
+    number = F.nanvl(strip_ws(raw.cast("string")).try_cast("double"), F.lit(None).cast("double"))
+    return F.try_element_at(F.create_map(F.lit(0), F.lit(0), F.lit(1), F.lit(1)), number.try_cast("int"))
 
 
 def clean_labels(df: DataFrame, label_col: str = "label") -> DataFrame:

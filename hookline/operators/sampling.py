@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,18 +74,20 @@ def split_by_domain(df: DataFrame, domain_col: str = "registered_domain", test_s
                     val_size: float = 0.10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign whole domains to train, val or test.
 
-    Distinct domains are ranked by seeded hash to find the two cut hashes;
-    every row is then assigned by comparing its own domain hash with them,
-    a narrow filter that needs no join back and is immune to hot domains.
+    Distinct domains (checkpointed: a small table reused by two jobs) are
+    ranked by seeded hash to find the two cut hashes; every row is then
+    assigned by comparing its own domain hash with them, a narrow filter that
+    needs no join back and is immune to hot domains.
     """
-    domains = (df.select(F.col(domain_col).alias("__d")).filter(F.col("__d").isNotNull()).distinct()
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    from hookline.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    domains = (df.select(F.col(domain_col).alias("__d")).distinct().checkpoint(eager=True)
+               .filter(F.col("__d").isNotNull()))
     total = domains.count()
     ranked = hash_rank(domains, [], F.col("__d"), "split_by_domain", seed, "__r")
     _, n_val, n_test = split_sizes(total, test_size, val_size)
     cuts = {r["__r"]: r["__h"] for r in ranked.filter(F.col("__r").isin(n_test, n_test + n_val))
             .select("__r", seeded_hash(F.col("__d"), "split_by_domain", seed).alias("__h")).collect()}
-    domains.unpersist()
     h = seeded_hash(F.col(domain_col), "split_by_domain", seed)
     test_cut = cuts.get(n_test)
     val_cut = cuts.get(n_test + n_val)

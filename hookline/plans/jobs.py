@@ -222,8 +222,8 @@ def split_by_domain(spark: SparkSession, root: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     rows = dedup_urls(spark, root, "preprocess")
     rows = rules_of(spark, root).add_url_parts(rows, "url", parts=("registered_domain",))
-    train = sampling.split_by_domain(rows).filter(F.col("split") == "train")
-    return sampling.stratified_folds(train.select("row_id", "label"), k)
+    splits = sampling.split_by_domain(rows).select("row_id", "label", "split").checkpoint(eager=True)
+    return sampling.stratified_folds(splits.filter(F.col("split") == "train").select("row_id", "label"), k)
 
 
 # ---- Evaluation over recorded scores -----------------------------------------

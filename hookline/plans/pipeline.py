@@ -107,7 +107,7 @@ def preprocess_features(spark: SparkSession, root: str, features: DataFrame, ski
     rows = jobs.rules_of(spark, root).add_url_parts(aligned, "url", parts=("registered_domain",))
     rows = corpus.dedup_urls(rows, "preprocess")
     rows = preprocess.dedup_feature_rows(rows, FEATURE_NAMES, FLOAT_FEATURES)
-    rows = sampling.split_by_domain(rows)
+    rows = sampling.split_by_domain(rows).checkpoint(eager=True)
     rows = preprocess.sentinel_to_null(rows)
     train = F.col("split") == "train"
     imputer = preprocess.MedianImputer(FEATURE_NAMES).fit(rows.filter(train))
