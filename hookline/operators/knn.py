@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hookline.session import checkpoint_root
+
 GRID_DIMS = 3
 TARGET_PER_CELL = 8
 SALTS = 256
@@ -95,8 +97,10 @@ class KnnModel:
             F.col("row_id").alias("__tid"), F.col("label").alias("__tl"),
             *[F.col(f"__g{i}") for i in range(dims)],
             *[F.col(f).alias(f"__t_{f}") for f in self.features]).persist(StorageLevel.MEMORY_AND_DISK)
-        q = self._projected(query.select(*kept, *self.features)).withColumn("__qid", F.monotonically_increasing_id())
-        pending = q.persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_root(query.sparkSession)
+        # Query ids are fixed by a reliable checkpoint, so a recomputed task cannot renumber rows.
+        pending = (self._projected(query.select(*kept, *self.features))
+                   .withColumn("__qid", F.monotonically_increasing_id()).checkpoint(eager=True))
         offsets = F.array(*[F.array(*[F.lit(x) for x in o])
                             for o in itertools.product((-1, 0, 1), repeat=dims)])
         results = []

@@ -327,8 +327,6 @@ def score_requests(spark: SparkSession, root: str, requests: DataFrame, store: s
     accepted = requests.filter(F.col("url").isNotNull() & (F.length(u) <= MAX_SCORABLE_LENGTH)) \
         .withColumn("url", u)
     keep = [c for c in accepted.columns]
-    if "row_id" not in keep:
-        accepted = accepted.withColumn("row_id", F.monotonically_increasing_id())
     feats = _enrich(spark, root, accepted)
     prep = PipelineModel.load(f"{store}/preprocessing")
     prep.stages[0]._set(keep=[f"__keep_{c}" for c in keep])

@@ -35,7 +35,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if v is None or v is pd.NA or v is pd.NaT:
         return ("~null",)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -47,19 +47,28 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("~null",)
-        return round(v, 6) + 0.0
+        return round(v, digits) + 0.0 if digits is not None else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
-        return _norm(v.item())
+        return _norm(v.item(), digits)
     return v
 
 
 def rows_of(pdf, columns):
+    """Rows as (sort key with doubles rounded to 6 places, exact values)."""
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+        out.append((tuple(_norm(v, 4) for v in rec), tuple(_norm(v, None) for v in rec)))
+    return [exact for _, exact in sorted(out, key=lambda r: repr(r[0]))]
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql, columns=None):
@@ -69,5 +78,5 @@ def assert_same_rows(spark_df, con, sql, columns=None):
     assert list(exp.columns) == list(got.columns), (list(exp.columns), list(got.columns))
     a, b = rows_of(got, columns), rows_of(exp, columns)
     assert len(a) == len(b), (len(a), len(b))
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not mismatches, mismatches[:5]
