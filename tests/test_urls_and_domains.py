@@ -94,3 +94,18 @@ def test_merge_and_conflicts(spark):
     resolved = corpus.resolve_label_conflicts(merged)
     assert corpus.count_conflicts(resolved) == 2
     assert {r["url"]: r["label"] for r in resolved.collect()} == {"http://x.test/a": 1, "https://y.test": 1}
+
+
+def test_url_indicators(spark):
+    raw = ["https://login.secure.example.xyz/verify-account", "http://HTTP://A.TEST", "", "http://192.0.2.7/x",
+           "http://a.test:99999/", "http://user@/x", "accountlogin.test", "http://999.1.1.1/"]
+    df = spark.createDataFrame([(str(i), u) for i, u in enumerate(raw)], "request_id string, url string")
+    got = {r["request_id"]: r for r in urls.url_indicators(df).collect()}
+    r = got["0"]
+    assert (r["is_https"], r["num_subdomains"], r["num_suspicious_words"], r["host_is_ipv4"],
+            r["has_suspicious_tld"]) == (1, 2, 4, 0, 1)
+    assert got["1"]["is_https"] == 0 and got["1"]["num_subdomains"] == 0
+    for key in ("2", "4", "5", "7"):
+        assert got[key]["is_https"] is None and got[key]["has_suspicious_tld"] is None
+    assert got["3"]["host_is_ipv4"] == 1
+    assert got["6"]["num_suspicious_words"] == 2 and got["6"]["url_length"] == len("http://accountlogin.test")
