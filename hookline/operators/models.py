@@ -121,7 +121,7 @@ def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c:
         gamma = 1.0 / (d * var) if var > 0 else 1.0
         stages.append(RandomFourierFeatures.draw(d, gamma, inputCol="features", outputCol="rff"))
         col = "rff"
-    svc = LinearSVC(featuresCol=col, regParam=1.0 / (c * max(n, 1)), maxIter=200, standardization=False)
+    svc = LinearSVC(featuresCol=col, regParam=1.0 / (c * max(n, 1)), maxIter=100, standardization=False)
     prep = PipelineModel(stages=stages)
     base = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     if not calibrate:

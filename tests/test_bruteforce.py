@@ -165,3 +165,68 @@ def test_fetchable(spark, tables):
     for row_id, (_, _, _, host, err) in exp.items():
         want = not (err or not host or _private(host) or host in private_names)
         assert bool(got.loc[row_id]) == want, (row_id, host)
+
+
+def _clean(label):
+    try:
+        v = float(str(label).strip())
+    except (TypeError, ValueError):
+        return None
+    if math.isnan(v) or math.isinf(v):
+        return None
+    t = int(v)
+    return t if t in (0, 1) else None
+
+
+def test_domain_profile(spark, tables):
+    root, t = tables
+    rules = Rules(t["suffix_rules"]["rule"])
+    feed = t["url_feed"]
+    rows = []
+    for url, label in zip(feed["url"], feed["label"]):
+        c = _clean(label) if label is not None else None
+        if url is None or c is None:
+            continue
+        rows.append((rules.parts(hostname(normalize(url)))[0], url.strip(), c))
+    df = pd.DataFrame(rows, columns=["d", "u", "c"])
+    exp = df.groupby("d").agg(url_rows=("u", "size"), distinct_urls=("u", "nunique"), phishing_rows=("c", "sum"))
+    got = jobs.domain_profile(spark, root).toPandas().set_index("registered_domain")
+    assert len(got) == len(exp)
+    for col in ("url_rows", "distinct_urls", "phishing_rows"):
+        assert (got.loc[exp.index, col].to_numpy() == exp[col].to_numpy()).all(), col
+    if "" in got.index:
+        assert got.loc["", "domain_age_days"] == -1 and got.loc["", "num_name_servers"] == 0
+    order = list(zip(-got["phishing_rows"], got.index))
+    assert order == sorted(order)
+
+
+def test_sketch_error_bounds(spark, tables):
+    root, t = tables
+    lex = jobs.lexical_features(spark, root).toPandas()
+    lex = lex[~lex["extract_error"]]
+    n = len(lex)
+    for r in jobs.approx_feature_quantiles(spark, root).collect():
+        values = lex[r["feature"]].sort_values().to_numpy()
+        assert r["value"] in set(values)
+        lo = (values < r["value"]).sum()
+        hi = (values <= r["value"]).sum()
+        target = r["q"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["feature"], r["q"])
+    rules = Rules(t["suffix_rules"]["rule"])
+    feed = t["url_feed"].dropna(subset=["url"])
+    doms = feed.assign(d=[rules.parts(hostname(normalize(u)))[0] for u in feed["url"]])
+    exact = doms.groupby("feed")["d"].nunique().to_dict()
+    exact[None] = doms["d"].nunique()
+    for r in jobs.approx_distinct_domains(spark, root).collect():
+        assert abs(r["distinct_domains"] - exact[r["feed"]]) <= 0.03 * exact[r["feed"]]
+    hosts = []
+    for u in feed["url"]:
+        after = re.match(r"(?s)^.*?://([^/?#]*)", normalize(u))
+        h = (after.group(1) if after else "").rpartition("@")[2].partition(":")[0].lower()
+        labels = h.split(".")
+        hosts.append(".".join(labels[-2:]) if len(labels) >= 2 else h)
+    counts = pd.Series(hosts).value_counts()
+    total = len(hosts)
+    got = {r["host_key"]: r["approx_count"] for r in jobs.top_hosts_approx(spark, root).collect()}
+    assert set(counts[counts >= 0.01 * total].index) <= set(got)
+    assert all(counts[k] >= 0.005 * total and abs(got[k] - counts[k]) <= 0.001 * total for k in got)
