@@ -158,13 +158,10 @@ def _whatwg_parts(u: Column):
         F.regexp_extract(hostport, "(?s)^([^:]*)", 1))
     port_part = F.when(bracket, F.regexp_extract(hostport, "(?s)^\\[[^\\]]*\\](.*)$", 1)).otherwise(
         F.regexp_extract(hostport, "(?s)^[^:]*(.*)$", 1))
-    port_ok = (port_part == "") | port_part.rlike("^:[0-9]*$") & (
-        (F.length(port_part) == 1) | (F.regexp_replace(F.substring(port_part, 2, 100), "^0+(?=.)", "").cast("long") <= 65535)
-        & (F.length(F.regexp_replace(F.substring(port_part, 2, 100), "^0+(?=.)", "")) <= 5))
+    port_ok = port_part.rlike(f"^(?::(?:{VALID_PORT[1:-1]})?)?$")
     host = F.lower(host_raw)
-    labels = F.split(F.regexp_replace(host, F.lit("\\.$"), F.lit("")), "\\.")
-    last = F.element_at(labels, -1)
-    ends_in_number = ~bracket & (last.rlike("^[0-9]+$") | last.rlike("^0[xX][0-9A-Fa-f]*$"))
+    last = F.regexp_extract(host, "([^.]*)\\.?$", 1)
+    ends_in_number = ~bracket & last.rlike("^(?:[0-9]+|0x[0-9a-f]*)$")
     ipv4_ok = host.rlike("^((0[xX][0-9a-f]*|[0-9]+)\\.){0,3}(0[xX][0-9a-f]*|[0-9]+)\\.?$") & (
         ~host.rlike("^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+$") | host.rlike(IPV4_LOOSE))
     ipv6_ok = host.rlike("^\\[[0-9a-f:.]+\\]$")

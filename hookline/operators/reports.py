@@ -33,31 +33,13 @@ def site_risk_summary(url_feed: DataFrame) -> DataFrame:
             .orderBy(F.desc("mean_entropy"), F.asc("host")))
 
 
-def duck_normalized(col: str = "url") -> str:
-    """DuckDB expression for the normalized URL (used by the SQL checks)."""
-    from hookline.functions.text import space_class
-    ws = space_class()
-    s = f"regexp_replace({col}, '\\A{ws}+|{ws}+\\z', '', 'g')"
-    return f"(CASE WHEN starts_with({s}, 'http://') OR starts_with({s}, 'https://') THEN {s} ELSE 'http://' || {s} END)"
-
-
-def duck_entropy_ctes(source: str, key: str, expr: str, name: str = "ent") -> str:
-    """CTE text computing base-2 entropy of ``expr`` per ``key`` from ``source``."""
-    return f"""{name}_c AS (
-  SELECT {key} AS k, ch, count(*)::DOUBLE AS cnt
-  FROM (SELECT {key}, unnest(regexp_extract_all({expr}, '(?s).')) AS ch FROM {source})
-  GROUP BY ALL),
-{name} AS (
-  SELECT k, coalesce(-sum((cnt / tot) * log2(cnt / tot)), 0.0) AS entropy
-  FROM (SELECT *, sum(cnt) OVER (PARTITION BY k) AS tot FROM {name}_c) GROUP BY k)"""
-
-
-# The site risk summary stated in SQL over a view named url_feed.
 def site_risk_summary_sql() -> str:
-    u = duck_normalized("url")
+    """The site risk summary stated in SQL over a view named url_feed."""
+    from hookline.operators.sqltext import entropy_ctes, normalized
+    u = normalized("url")
     return f"""
 WITH r AS (SELECT row_number() OVER () AS id, {u} AS u FROM url_feed WHERE url IS NOT NULL),
-{duck_entropy_ctes('r', 'id', 'u')},
+{entropy_ctes('r', 'id', 'u')},
 h AS (
   SELECT lower(split_part(regexp_replace(regexp_extract(u, '(?s)^.*?://([^/?#]*)', 1), '(?s)^.*@', ''), ':', 1)) AS host,
          coalesce(ent.entropy, 0.0) AS entropy,
@@ -76,7 +58,7 @@ def feed_quality_report(url_feed: DataFrame) -> DataFrame:
     One hash aggregate per feed plus one per (feed, url) for the repeats;
     both combine map-side.
     """
-    from hookline.functions.urls import normalize_url, parse_error
+    from hookline.functions.urls import parse_error
     from hookline.operators.corpus import clean_label, is_valid_url
     url = F.col("url")
     trimmed = strip_ws(url)
