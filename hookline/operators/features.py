@@ -30,7 +30,8 @@ def fetch_features(fetches: DataFrame, rules: SuffixRules) -> DataFrame:
 
 def extract_features(urls: DataFrame, rules: SuffixRules, whois: DataFrame, dns: DataFrame,
                      fetches: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                     fetch_content: bool = True, url_col: str = "url") -> DataFrame:
+                     fetch_content: bool = True, url_col: str = "url",
+                     crawl_features: DataFrame | None = None) -> DataFrame:
     """One 30-feature row per input row; other input columns pass through.
 
     Rows whose URL cannot be parsed keep their place: WHOIS day features are
@@ -49,7 +50,7 @@ def extract_features(urls: DataFrame, rules: SuffixRules, whois: DataFrame, dns:
     df = whois_features(df, whois, as_of)
     df = dns_features(df, dns)
     df = flag_fetchable(df, dns, host_col="__host", url_col=url_col)
-    ff = fetch_features(fetches, rules)
+    ff = crawl_features if crawl_features is not None else fetch_features(fetches, rules)
     ff = ff.select(F.col("url").alias("__ff_url"), *[F.col(c).alias(f"__ff_{c}") for c in CONTENT + RETRIEVAL])
     key = F.when(F.col("fetchable"), normalize_url(F.col(url_col)))
     df = df.withColumn("__ff_key", key).join(ff, F.col("__ff_key") == F.col("__ff_url"), "left")

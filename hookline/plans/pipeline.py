@@ -31,10 +31,25 @@ from hookline.sources.tables import read_table
 log = logging.getLogger("hookline")
 
 
-def _enrich(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def _enrich(spark: SparkSession, root: str, rows: DataFrame, crawl: DataFrame | None = None) -> DataFrame:
     return extract_features(rows, jobs.rules_of(spark, root), read_table(spark, root, "whois_records"),
                             read_table(spark, root, "dns_records"), read_table(spark, root, "fetch_results"),
-                            jobs.AS_OF)
+                            jobs.AS_OF, crawl_features=crawl)
+
+
+def crawl_features(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Per-page features of the crawl snapshot, computed once and kept in the model store.
+
+    Scoring jobs (and every stream micro-batch) join these small rows
+    instead of parsing the crawl again.
+    """
+    path = f"{store}/crawl_features"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        from hookline.operators.features import fetch_features
+        if not _exists(spark, path):
+            ff = fetch_features(read_table(spark, root, "fetch_results"), jobs.rules_of(spark, root))
+            sinks.write_table(ff, path)
+    return spark.read.parquet(path)
 
 
 # ---- corpus -------------------------------------------------------------------
@@ -299,7 +314,8 @@ def evaluate_external_holdout(spark: SparkSession, root: str) -> DataFrame:
     store = train_all(spark, root)
     name = champion_name(spark, store)
     rows = build_external_holdout_rows(spark, root)
-    feats = _enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"))
+    feats = _enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"),
+                    crawl_features(spark, root, store))
     prep = PipelineModel.load(f"{store}/preprocessing")
     prepared = prep.transform(feats.drop("url", "extract_error"))
     scored = score_with(spark, store, name, prepared, keep=("row_id", "label"))
@@ -327,7 +343,7 @@ def score_requests(spark: SparkSession, root: str, requests: DataFrame, store: s
     accepted = requests.filter(F.col("url").isNotNull() & (F.length(u) <= MAX_SCORABLE_LENGTH)) \
         .withColumn("url", u)
     keep = [c for c in accepted.columns]
-    feats = _enrich(spark, root, accepted)
+    feats = _enrich(spark, root, accepted, crawl_features(spark, root, store))
     prep = PipelineModel.load(f"{store}/preprocessing")
     prep.stages[0]._set(keep=[f"__keep_{c}" for c in keep])
     prepared = prep.transform(feats.select(*FEATURE_NAMES, *[F.col(c).alias(f"__keep_{c}") for c in keep]))
