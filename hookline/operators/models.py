@@ -1,4 +1,4 @@
-"""The eight classifiers as MLlib pipelines, plus the scoring contract they share.
+"""The eight classifiers as MLlib pipelines, plus the scoring interface they share.
 
 Every model is a ``PipelineModel`` (feature assembly, the learner, and for
 the SVM a kernel map and a probability calibration), so it saves, reloads and

@@ -22,7 +22,7 @@ LEXICAL_CASES = [
 ]
 
 
-def test_lexical_fixture_values(spark):
+def test_lexical_known_values(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(LEXICAL_CASES)], "row_id long, url string")
     got = {r["row_id"]: r for r in urls.lexical_features(df).collect()}
     for i, case in enumerate(LEXICAL_CASES):
