@@ -8,6 +8,7 @@ scores a table like any Spark ML model.  Scores come out as ``prediction``
 
 from __future__ import annotations
 
+import math
 import time
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from hookline.schema import MODEL_ORDER
 
 SEED = 42
+ROWS_PER_PARTITION = 200_000
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
 
 
@@ -147,10 +149,16 @@ def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c:
 
 def fit_model(name: str, train: DataFrame, features: list[str], params: dict | None = None) -> tuple[PipelineModel, float]:
     """Fit one named model on the training rows; returns the model and the fit seconds."""
-    train = (train.select("row_id", *features, F.col("label").cast("double").alias("label"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    train = train.select("row_id", *features, F.col("label").cast("double").alias("label"))
+    n = train.count()
+    # Iterative learners run several jobs per iteration; size partitions to the rows so
+    # a small training set is not split into many near-empty tasks.
+    target = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    if target < train.rdd.getNumPartitions():
+        train = train.coalesce(target)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = train.count()
+        train.count()
         start = time.time()
         if name == "svm":
             p = params or {}
