@@ -113,11 +113,12 @@ def audit_split_overlap(df: DataFrame, domain_col: str = "registered_domain", sp
                         examples: int = 5) -> DataFrame:
     """Domains shared by each pair of splits, with a few train/test examples.
 
-    One aggregate per domain (which splits it occurs in), one global count,
-    and a bounded top-N for the examples.
+    One aggregate per domain (which splits it occurs in; a NULL domain never
+    counts), one global count, and a bounded top-N for the examples.
     """
-    per_domain = (df.filter(F.col(domain_col).isNotNull()).groupBy(domain_col)
-                  .agg(*[F.max(F.col(split_col) == s).alias(f"__in_{s}") for s in ("train", "val", "test")]))
+    known = F.col(domain_col).isNotNull()
+    per_domain = df.groupBy(domain_col).agg(
+        *[F.max(F.when(known, F.col(split_col) == s)).alias(f"__in_{s}") for s in ("train", "val", "test")])
     counts = per_domain.agg(*[F.count_if(F.col(f"__in_{a}") & F.col(f"__in_{b}")).alias(f"__{a}_{b}")
                               for _, a, b in SPLIT_PAIRS])
     sample = [r[0] for r in per_domain.filter(F.col("__in_train") & F.col("__in_test"))
