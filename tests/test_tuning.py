@@ -34,3 +34,21 @@ def test_grid_settings_are_listed_in_order():
     assert len(rf) == 12 and rf[0] == {"n_estimators": 100, "max_depth": None, "min_samples_split": 2}
     assert params_text(rf[0]) == "max_depth=None;min_samples_split=2;n_estimators=100"
     assert len(settings("boosted_trees")) == 12 and len(settings("svm")) == 6 and len(settings("logistic_regression")) == 3
+
+
+def test_grid_search_small_grid(spark, monkeypatch):
+    from hookline.operators import tuning
+    monkeypatch.setitem(tuning.GRIDS, "boosted_trees",
+                        {"n_estimators": [3, 5], "max_depth": [2], "learning_rate": [0.1]})
+    monkeypatch.setitem(tuning.GRIDS, "logistic_regression", {"C": [0.1, 1.0]})
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(120, 2))
+    y = (x[:, 0] > 0).astype(int)
+    df = spark.createDataFrame([(i, float(x[i, 0]), float(x[i, 1]), int(y[i]), i % 2 + 1) for i in range(120)],
+                               "row_id long, a double, b double, label int, fold int")
+    table, refits = tuning.grid_search(df, ["a", "b"], ["boosted_trees", "logistic_regression"], k=2, parallelism=4)
+    rows = table.collect()
+    assert len(rows) == 4 and sorted(refits) == ["boosted_trees", "logistic_regression"]
+    for model in ("boosted_trees", "logistic_regression"):
+        assert sum(r["is_best"] for r in rows if r["model"] == model) == 1
+    assert all(0.8 <= r["mean_f1"] <= 1.0 for r in rows)
