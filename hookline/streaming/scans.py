@@ -167,3 +167,17 @@ def risk_bands(log: DataFrame) -> DataFrame:
     risk = F.when(F.col("risk_percent").isNull(), F.lit(None).cast("double")).otherwise(risk)
     band = F.when(risk.isNull(), None).when(risk >= 65, "high").when(risk >= 35, "medium").otherwise("low")
     return log.select("id", risk.alias("risk"), band.alias("band"))
+
+
+# ---- The stream results stated in SQL over a view named scan_requests ----
+
+REQUEST_DEDUP_SQL = """
+SELECT DISTINCT request_id, ts, url, channel, received_at FROM scan_requests
+"""
+
+# With the snapshot read as one micro-batch no row falls behind the watermark,
+# so the counts equal the distinct requests per UTC day and channel.
+DAILY_REQUESTS_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, channel, count(DISTINCT request_id)::BIGINT AS requests
+FROM scan_requests GROUP BY ALL
+"""

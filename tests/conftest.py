@@ -40,6 +40,8 @@ def _norm(v, digits=6):
         return ("~null",)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts

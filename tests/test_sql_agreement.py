@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from hookline.operators import corpus, metrics, reports, urls
-from hookline.plans import jobs
+from hookline.plans import jobs, serving
 from hookline.sources import feeds
+from hookline.streaming import scans
 
 from .conftest import assert_same_rows, data_dir, duck
 
@@ -35,6 +36,8 @@ CASES = {
     "select_champion": lambda: metrics.SELECT_CHAMPION_SQL,
     "model_comparison": lambda: metrics.MODEL_COMPARISON_SQL,
     "metric_matrix": lambda: metrics.METRIC_MATRIX_SQL,
+    "stream_request_dedup": lambda: scans.REQUEST_DEDUP_SQL,
+    "stream_daily_requests_watermarked": lambda: scans.DAILY_REQUESTS_SQL,
 }
 
 
@@ -42,4 +45,5 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, name, scale):
     root = data_dir(scale)
-    assert_same_rows(getattr(jobs, name)(spark, root), duck(root), CASES[name]())
+    job = getattr(jobs, name, None) or getattr(serving, name)
+    assert_same_rows(job(spark, root), duck(root), CASES[name]())
