@@ -139,3 +139,33 @@ def dataset_summary(df: DataFrame, split_col: str = "split", label_col: str = "l
         F.count_if(F.col(label_col) == 1).alias("phishing"),
         F.count_if(F.col(label_col) == 0).alias("legitimate"),
         F.count_distinct(F.col(domain_col)).alias("distinct_domains")))
+
+
+# ---- The same draws stated in SQL (one global ranking over the same md5 order) ----
+
+def _hash_sql(salt: str, key: str, seed: int = DEFAULT_SEED) -> str:
+    return f"md5('{seed}:{salt}:' || CAST({key} AS VARCHAR))"
+
+
+def sample_per_class_sql(num_urls: int = 5000) -> str:
+    from hookline.operators.corpus import dedup_urls_sql
+    h = _hash_sql("sample_per_class", "row_id")
+    return f"""WITH d AS ({dedup_urls_sql()})
+SELECT row_id, url, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY {h}, row_id) AS r FROM d) WHERE r <= {num_urls}"""
+
+
+def shuffle_rows_sql() -> str:
+    h = _hash_sql("shuffle_rows", "row_id")
+    return f"SELECT row_id, row_number() OVER (ORDER BY {h}, row_id) AS position FROM url_feed"
+
+
+def balance_classes_sql() -> str:
+    from hookline.operators.corpus import dedup_urls_sql
+    h = _hash_sql("balance_classes", "row_id")
+    return f"""WITH d AS ({dedup_urls_sql()}),
+sizes AS (SELECT label, count(*) AS n FROM d GROUP BY label),
+m AS (SELECT min(n) AS m, count(DISTINCT n) AS k FROM sizes)
+SELECT row_id, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY {h}, row_id) AS r FROM d)
+WHERE r <= (SELECT CASE WHEN k = 1 THEN 9223372036854775807 ELSE m END FROM m)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hookline.operators import corpus, metrics, reports, urls
+from hookline.operators import corpus, metrics, reports, sampling, urls
 from hookline.plans import jobs, serving
 from hookline.sources import feeds
 from hookline.streaming import scans
@@ -37,6 +37,9 @@ CASES = {
     "model_comparison": lambda: metrics.MODEL_COMPARISON_SQL,
     "metric_matrix": lambda: metrics.METRIC_MATRIX_SQL,
     "stream_request_dedup": lambda: scans.REQUEST_DEDUP_SQL,
+    "sample_per_class": sampling.sample_per_class_sql,
+    "shuffle_rows": sampling.shuffle_rows_sql,
+    "balance_classes": sampling.balance_classes_sql,
     "stream_daily_requests_watermarked": lambda: scans.DAILY_REQUESTS_SQL,
 }
 
