@@ -324,3 +324,19 @@ SELECT models.model,
 FROM models LEFT JOIN m ON m.model = models.model AND m.split = 'test'
 ORDER BY test_f1 DESC NULLS LAST
 """
+
+WRITE_RESULTS_SQL = """
+WITH cm AS (
+  SELECT model,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+  FROM model_scores WHERE split = 'test' GROUP BY model)
+SELECT model, tn, fp, fn, tp,
+  round(CASE WHEN tp+tn+fp+fn = 0 THEN 0 ELSE (tp+tn)::DOUBLE/(tp+tn+fp+fn) END, 4) AS accuracy,
+  round(CASE WHEN tp+fp = 0 THEN 0 ELSE tp::DOUBLE/(tp+fp) END, 4) AS precision,
+  round(CASE WHEN tp+fn = 0 THEN 0 ELSE tp::DOUBLE/(tp+fn) END, 4) AS recall,
+  round(CASE WHEN 2*tp+fp+fn = 0 THEN 0 ELSE 2*tp::DOUBLE/(2*tp+fp+fn) END, 4) AS f1
+FROM cm
+"""

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLITS = ("train", "val", "test")
+NULL_MARKER = "\\N"
 
 
 def write_url_corpus(corpus: DataFrame, folder: str) -> dict[str, str]:
     """Write the labelled corpus as CSV with a header, whole and one folder per label.
 
-    Quoting escapes commas, quotes and newlines inside URLs, and the round
-    trip reads back the same values.
+    Quoting escapes commas, quotes and newlines inside URLs, and NULL is
+    written as ``\\N`` so an empty URL and a missing one stay distinct; the
+    round trip reads back the same values.
     """
-    opts = {"header": "true", "quoteAll": "true", "escape": '"', "lineSep": "\n"}
+    opts = {"header": "true", "quoteAll": "true", "escape": '"', "lineSep": "\n", "nullValue": NULL_MARKER}
     whole, by_label = f"{folder}/whole", f"{folder}/by_label"
     corpus.write.mode("errorifexists").options(**opts).csv(whole)
     corpus.write.mode("errorifexists").partitionBy("label").options(**opts).csv(by_label)
@@ -28,7 +30,8 @@ def write_url_corpus(corpus: DataFrame, folder: str) -> dict[str, str]:
 
 
 def read_url_corpus(spark: SparkSession, path: str, schema: str = "row_id bigint, url string, label int") -> DataFrame:
-    return spark.read.schema(schema).options(header="true", escape='"', multiLine="true").csv(path)
+    return (spark.read.schema(schema)
+            .options(header="true", escape='"', multiLine="true", nullValue=NULL_MARKER).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hookline.operators import corpus, metrics, reports, sampling, urls
-from hookline.plans import jobs, serving
+from hookline.plans import jobs, pipeline, serving
 from hookline.sources import feeds
 from hookline.streaming import scans
 
@@ -38,6 +38,8 @@ CASES = {
     "metric_matrix": lambda: metrics.METRIC_MATRIX_SQL,
     "stream_request_dedup": lambda: scans.REQUEST_DEDUP_SQL,
     "sample_per_class": sampling.sample_per_class_sql,
+    "write_results": lambda: metrics.WRITE_RESULTS_SQL,
+    "write_url_corpus": corpus.read_labelled_urls_sql,
     "shuffle_rows": sampling.shuffle_rows_sql,
     "balance_classes": sampling.balance_classes_sql,
     "stream_daily_requests_watermarked": lambda: scans.DAILY_REQUESTS_SQL,
@@ -48,5 +50,5 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, name, scale):
     root = data_dir(scale)
-    job = getattr(jobs, name, None) or getattr(serving, name)
+    job = getattr(jobs, name, None) or getattr(serving, name, None) or getattr(pipeline, name)
     assert_same_rows(job(spark, root), duck(root), CASES[name]())
