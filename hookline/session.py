@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Where a local session without a checkpoint folder remembers its private one.
+PRIVATE_ROOT = "hookline.private.root"
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,26 +40,40 @@ def build_session(app: str = "hookline", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without either gets a fresh private folder, so
-    tests and notebooks work without configuration; a cluster must name one.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder. Only a local-mode session without either gets a private folder, one
+    for the whole session, so tests and notebooks work without configuration; a
+    cluster must name one. The answer is the same for every call in a session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_ROOT, None)
+    current = context.getCheckpointDir()
+    if not root and current:
+        return current.rstrip("/")
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="hookline-")
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(PRIVATE_ROOT, root)
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
-    path = f"{root}/hookline/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new, unused folder under the checkpoint root for one job's output.
+
+    Whatever writes there creates it, so the path may lie in any store that Spark reaches.
+    """
+    return f"{checkpoint_root(spark)}/hookline/{name}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder once and return it as read back.
+
+    Later steps then start from files instead of recomputing ``df``, survive lost
+    executors, and can split a hot key in a join, as the files carry no partitioning.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
