@@ -28,8 +28,10 @@ WORDS = 5
 SIMILARITY = 80
 COUNTERS = 1 << 22
 COUNTER_PARTS = 64
-BUCKET_SETS = 32
-TREE_SETS = 2_000
+# Up to so many sets that share an n-gram are compared in pairs; larger crowds meet in a tree.
+BUCKET_SETS = 100
+# N-grams in one block of a group; a tree holds at most two blocks, some 100 MB.
+TREE_NGRAMS = 500_000
 
 
 def ngram_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -242,7 +244,7 @@ def _candidate_edges(sets: DataFrame, similarity: int) -> DataFrame:
 
 def _tree_links(docs: DataFrame, groups: DataFrame, width: int, similarity: int) -> DataFrame:
     """Join the sets of each group in prefix trees; a large group is joined block by block."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.sum("size") / TREE_NGRAMS).cast("int").alias("blocks"))
     block = F.pmod("set", F.col("blocks")).cast("int")
     placed = (groups.join(small_side(staged(sizes, "ngram_group_sizes")), "component").withColumn("own", block)
               .select("set", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own")
@@ -275,6 +277,7 @@ def similar_documents(docs: DataFrame, width: int = WORDS, similarity: int = SIM
     sets = staged(full.join(classes.select("digest", "set"), "digest").filter("key = set").dropDuplicates(["set"])
                   .select("set", "size", "shape", "prefix"), "ngram_distinct_sets")
     groups = connected_components(_candidate_edges(sets, similarity)).withColumnRenamed("node", "set")
+    groups = groups.join(sets.select("set", "size"), "set")
     linked = connected_components(staged(_tree_links(docs, groups, width, similarity), "ngram_links"))
     labels = classes.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
