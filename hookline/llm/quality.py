@@ -143,6 +143,8 @@ def fit_quality_model(labelled: DataFrame, metadata: tuple[str, ...] = (), max_r
     sizes = index.value_lengths().to_numpy()
     inputs = Inputs(index.flatten().to_numpy(), values.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
     labels = sample["label"].to_numpy().astype(np.float32)
+    del sample, index, values  # the driver keeps one copy of the inputs
+    pa.default_memory_pool().release_unused()
     memory = np.zeros_like(model.weights), np.zeros_like(model.factors)
     for _ in range(EPOCHS):
         order = rng.permutation(len(labels))

@@ -104,7 +104,6 @@ def write_token_store(docs: DataFrame, tokenizer: str, key: str = "doc_id", end_
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "token_store")
-    width = shared_encoder(tokenizer).kind.itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = shared_encoder(tokenizer), TaskContext.get().partitionId()
@@ -126,17 +125,19 @@ def write_token_store(docs: DataFrame, tokenizer: str, key: str = "doc_id", end_
                 columns = [pa.array(c) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), columns[0].cast(pa.int32()), columns[1].cast(pa.int32()), *columns[2:]],
-                    ["key", "shard", "copy", "at", "n_tokens"])
+                    ["key", "shard", "copy", "at", "n_tokens"]).append_column(
+                        "id_bytes", pa.array([encoder.kind.itemsize] * len(rows), pa.int32()))
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     entries = staged(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
-        write, f"key {kind}, shard int, copy int, at long, n_tokens long"), "token_entries")
+        write, f"key {kind}, shard int, copy int, at long, n_tokens long, id_bytes int"), "token_entries")
     # One row for each shard: where its first id stands in the whole sequence.
     sizes = entries.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     before = F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")
     shards = staged(sizes.select("shard", before.alias("first")), "token_shards")
-    segments = max(1, -(-entries.count() // SEGMENT_KEYS))
+    count, width = entries.agg(F.count("*"), F.coalesce(F.max("id_bytes"), F.lit(4))).first()
+    segments = max(1, -(-count // SEGMENT_KEYS))
     _write_index(entries, folder, segments)
     return TokenStore(folder, width, segments, shards)
 
