@@ -18,6 +18,10 @@ LEGITIMATE_FEEDS = ("zip_rank", "csv_rank")
 MIXED_FEEDS = ("list",)
 
 
+# A cast alone would also take Java's forms, such as "1d" and "0F".
+DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
 def is_valid_url(url: Column) -> Column:
     """Starts with http:// or https:// (case-sensitive) and has more than 10 characters."""
     ok = (url.startswith("http://") | url.startswith("https://")) & (F.length(url) > 10)
@@ -31,10 +35,10 @@ def filter_valid_urls(df: DataFrame, url_col: str = "url") -> DataFrame:
 def clean_label(raw: Column) -> Column:
     """Raw label text to 0/1: parse as a number, truncate toward zero, else NULL.
 
-    One chain with each step used once (NaN becomes NULL, the cast to int
-    truncates, the map keeps only 0 and 1), so it stays small inside filters.
+    One chain with each step used once (what is no decimal number becomes NULL, the
+    cast to int truncates, the map keeps only 0 and 1), so it stays small inside filters.
     """
-    number = F.nanvl(strip_ws(raw.cast("string")).try_cast("double"), F.lit(None).cast("double"))
+    number = F.regexp_extract(strip_ws(raw.cast("string")), DECIMAL, 0).try_cast("double")
     return F.try_element_at(F.create_map(F.lit(0), F.lit(0), F.lit(1), F.lit(1)), number.try_cast("int"))
 
 

@@ -86,8 +86,13 @@ class KnnModel:
         return self._project(df, self.features, self.basis)
 
     def _cell(self, side: float) -> F.Column:
-        return F.array(*[F.floor((F.col(f"__g{i}") - F.lit(self.lows[i])) / F.lit(side)).cast("long")
-                         for i in range(len(self.basis))])
+        """Grid cell of a row, clamped to the training range.
+
+        Clamping never moves a query away from a training row, so the cells around it
+        still hold all neighbours within ``side``, also for queries far outside.
+        """
+        return F.array(*[F.floor(F.least(F.greatest(F.col(f"__g{i}") - F.lit(self.lows[i]), F.lit(0.0)), F.lit(self.span))
+                                 / F.lit(side)).cast("long") for i in range(len(self.basis))])
 
     def transform(self, query: DataFrame, keep: tuple = ("row_id", "split")) -> DataFrame:
         """``prediction`` and ``probability`` (share of phishing among the k nearest)."""

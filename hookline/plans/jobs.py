@@ -9,6 +9,7 @@ scheduler or notebook calls; the operators they compose live in
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from hookline.functions.domains import SuffixRules
 from hookline.operators import content, corpus, enrich, metrics, reports, sampling, urls
 from hookline.operators.domains import attach_domain as _attach_domain
 from hookline.operators.features import extract_features as _extract_features
+from hookline.session import staged
 from hookline.sources import feeds
 from hookline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -46,7 +50,9 @@ def normalize_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Parse failures flagged with sentinel values; the failure count is logged."""
-    return urls.extraction_fallback(read_table(spark, root, "url_feed"))
+    out = staged(urls.extraction_fallback(read_table(spark, root, "url_feed")), "extraction_fallback")
+    log.info("rows that could not be parsed: %d", urls.count_failures(out))
+    return out
 
 
 def url_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +84,9 @@ def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
 def resolve_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """One class per URL, phishing winning conflicts."""
     merged = corpus.merge_feeds(corpus.tagged_feed_urls(read_table(spark, root, "url_feed")))
-    return corpus.resolve_label_conflicts(merged)
+    resolved = staged(corpus.resolve_label_conflicts(merged), "resolved_labels")
+    log.info("urls in both classes (kept as phishing): %d", corpus.count_conflicts(resolved))
+    return resolved
 
 
 def read_labelled_urls(spark: SparkSession, root: str) -> DataFrame:

@@ -24,9 +24,9 @@ from hookline.operators.models import fit_model, score
 from hookline.plans import jobs
 from hookline.functions.text import strip_ws
 from hookline.schema import FEATURE_NAMES, FLOAT_FEATURES, MODEL_ORDER, RETRIEVAL
-from hookline.session import checkpoint_root, fresh_dir
+from hookline.session import checkpoint_root, fresh_dir, path_exists, staged
 from hookline.sources import sinks
-from hookline.sources.tables import read_table
+from hookline.sources.tables import PROJECT_TABLES, read_table, table_path
 
 log = logging.getLogger("hookline")
 
@@ -44,9 +44,9 @@ def crawl_features(spark: SparkSession, root: str, store: str) -> DataFrame:
     instead of parsing the crawl again.
     """
     path = f"{store}/crawl_features"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         from hookline.operators.features import fetch_features
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             ff = fetch_features(read_table(spark, root, "fetch_results"), jobs.rules_of(spark, root))
             sinks.write_table(ff, path)
     return spark.read.parquet(path)
@@ -156,7 +156,14 @@ def preprocess_splits(spark: SparkSession, root: str) -> DataFrame:
 # ---- training and the model store ------------------------------------------------
 
 def model_store_dir(spark: SparkSession, root: str) -> str:
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    """Where models of a snapshot are kept; new or changed table files lead to another folder."""
+    conf, jvm, state = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm, [root.rstrip("/")]
+    for name in PROJECT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        if pathpath_exists(spark, table_path(root, name)):
+            state += sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}"
+                            for f in path.getFileSystem(conf).listStatus(path))
+    key = hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/hookline/model_store/{key}"
 
 
@@ -169,13 +176,6 @@ def _complete_stores(spark: SparkSession, base: str) -> list[str]:
     return sorted(str(st.getPath().getParent().toString()) for st in found)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def train_all(spark: SparkSession, root: str) -> str:
     """Fit the eight models on the prepared training split and save everything; returns the store.
 
@@ -194,8 +194,8 @@ def train_all(spark: SparkSession, root: str) -> str:
     splits = spark.read.parquet(f"{store}/splits")
     prep.write().save(f"{store}/preprocessing")
     train = splits.filter(F.col("split") == "train")
-    test = splits.filter(F.col("split") == "test")
-    results, preds = [], None
+    test = splits.filter(F.col("split") != "train")  # validation rows are scored as well
+    results = []
     for name in MODEL_ORDER:
         if name == "knn":
             import time
@@ -225,13 +225,13 @@ def predictions(spark: SparkSession, store: str) -> DataFrame:
 def train_and_compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Test metrics and fit time of every model (4 places; fit seconds to 2)."""
     store = train_all(spark, root)
-    preds = predictions(spark, store)
+    preds = predictions(spark, store).filter(F.col("split") == "test")
     m = metrics.classification_metrics(preds, ["model"]).select("model", "accuracy", "precision", "recall", "f1")
     auc = metrics.auc_only(preds, ["model"])
     fit = spark.read.parquet(f"{store}/fit_times")
     out = fit.join(m, "model").join(auc, "model", "left")
-    return out.select("model", "fit_seconds", *[F.round(c, 4).alias(c) for c in
-                                                ["accuracy", "precision", "recall", "f1", "auc"]])
+    return staged(out.select("model", "fit_seconds", *[F.round(c, 4).alias(c) for c in
+                                                       ["accuracy", "precision", "recall", "f1", "auc"]]), "model_comparison")
 
 
 def load_model(spark: SparkSession, store: str, name: str):

@@ -1,14 +1,14 @@
 """Structured Streaming jobs over scan requests and the scan log.
 
-* Request ingestion drops re-deliveries with checkpointed dedup state.  A
-  re-delivery repeats the original's arrival time, so keying the state on
-  (request_id, received_at) under a watermark on arrival time is exact and
-  keeps the state bounded.
+* Request ingestion drops re-deliveries with checkpointed dedup state, one
+  entry for each request id.  There is no arrival cutoff, as files may arrive
+  in any order and no request may be lost; use the RocksDB state store when
+  the ids outgrow the executors' memory.
 * Scoring runs inside ``foreachBatch``: each micro-batch is an ordinary
   DataFrame scored by the saved champion (any model, including the
   join-based kNN), written to a folder named by its batch id.  A replayed
-  batch overwrites its own folder, so a stop and restart never duplicates or
-  loses a row.
+  batch finds its finished folder and leaves it alone, so a stop and restart
+  never duplicates or loses a row, nor do streams that read the log.
 * Running totals and daily counts are streaming aggregates whose state lives
   in the checkpoint; each trigger rewrites the current snapshot.
 """
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hookline.session import path_exists
+
 REQUEST_SCHEMA = "request_id string, ts timestamp, url string, channel string, received_at timestamp"
 LOG_SCHEMA = ("id string, ts timestamp, url string, is_phishing boolean, probability_score double, "
               "risk_percent double, model_used string")
@@ -48,10 +50,9 @@ def read_requests(spark: SparkSession, path: str, files_per_trigger: int | None
     return stream_files(spark, REQUEST_SCHEMA, path, files_per_trigger)
 
 
-def dedup_requests(stream: DataFrame, arrival_lateness: str = "1 day") -> DataFrame:
-    """Drop re-deliveries (same request_id); state expires with the arrival-time watermark."""
-    return (stream.withWatermark("received_at", arrival_lateness)
-            .dropDuplicates(["request_id", "received_at"]))
+def dedup_requests(stream: DataFrame) -> DataFrame:
+    """Drop re-deliveries (same request_id), however late they or their originals arrive."""
+    return stream.dropDuplicates(["request_id"])
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -72,8 +73,13 @@ def ingest_requests(spark: SparkSession, source: str, table: str, checkpoint: st
 
 
 def scan_log_writer(score_batch, table: str):
-    """foreachBatch body: score the micro-batch and write it under its batch id (idempotent)."""
+    """foreachBatch body: score the micro-batch and write it under its batch id, once.
+
+    A table belongs to one checkpoint, since batch ids start anew with another.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(batch.sparkSession, f"{table}/batch_id={batch_id}/_SUCCESS"):
+            return
         scored = score_batch(batch)
         (scored.select("id", "ts", "url", "is_phishing", "probability_score", "risk_percent", "model_used")
          .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))

@@ -36,8 +36,20 @@ def test_sample_balance_shuffle_folds(spark):
     again = {r["row_id"]: r["position"] for r in sampling.shuffle_rows(df.coalesce(1)).collect()}
     assert all(again[r["row_id"]] == r["position"] for r in p.collect())
     f = sampling.stratified_folds(df, 10)
-    sizes = [r["count"] for r in f.groupBy("label", "fold").count().collect()]
-    assert max(sizes) - min(sizes) <= 1 or len({r["label"] for r in f.collect()}) == 2
+    for label in (0, 1):
+        sizes = [r["count"] for r in f.filter(F.col("label") == label).groupBy("fold").count().collect()]
+        assert len(sizes) == 10 and max(sizes) - min(sizes) <= 1
+
+
+def test_knn_answers_queries_far_outside(spark):
+    train = [(i, float(i % 10), float(i // 10), i % 2) for i in range(100)]
+    query = [(1, 1e6, -1e6), (2, -5e4, 3.0), (3, 4.2, 4.1)]
+    model = KnnModel.fit(spark.createDataFrame(train, "row_id long, a double, b double, label int"), ["a", "b"], 5)
+    got = {r["row_id"]: r["probability"] for r in model.transform(
+        spark.createDataFrame(query, "row_id long, a double, b double"), keep=("row_id",)).collect()}
+    for row, a, b in query:
+        near = sorted(train, key=lambda t: (((t[1] - a) ** 2 + (t[2] - b) ** 2) ** 0.5, t[0]))[:5]
+        assert abs(got[row] - sum(t[3] for t in near) / 5) < 1e-9
 
 
 def test_knn_matches_brute_force(spark):

@@ -36,6 +36,23 @@ def test_request_ingest_restart(spark):
     assert sum(daily.values()) <= 4 and daily[("2026-12-01", "api")] == 1
 
 
+def test_no_request_is_lost_out_of_order_or_logged_twice(spark):
+    t0, day = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc), dt.timedelta(days=1)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    # Scan requests invented for the test: later files hold earlier arrivals.
+    for part, age in enumerate((0, 9, 4)):
+        rows = [(f"r{part}{i}", t0 - age * day, "a.test", "web", t0 - age * day) for i in range(5)]
+        _requests(spark, rows + rows[:2]).coalesce(1).write.parquet(f"{work}/source/part={part}")
+    scans.ingest_requests(spark, f"{work}/source/*", f"{work}/table", f"{work}/cp", files_per_trigger=1)
+    assert spark.read.parquet(f"{work}/table").count() == 15
+    log = spark.createDataFrame([("a", t0, "u", True, 0.9, 90.0, "m")], scans.LOG_SCHEMA)
+    write = scans.scan_log_writer(lambda batch: batch, f"{work}/log")
+    write(log, 0)
+    before = spark.read.parquet(f"{work}/log").inputFiles()
+    write(log, 0)
+    assert spark.read.parquet(f"{work}/log").inputFiles() == before
+
+
 def test_bands_and_history(spark):
     t0 = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
     rows = [(f"id{i:03d}", t0 + dt.timedelta(minutes=i % 7), "u", i % 2 == 0, 0.5, float(i % 120) - 10, "m")

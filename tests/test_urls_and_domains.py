@@ -96,6 +96,12 @@ def test_merge_and_conflicts(spark):
     assert {r["url"]: r["label"] for r in resolved.collect()} == {"http://x.test/a": 1, "https://y.test": 1}
 
 
+def test_labels_must_be_decimal_numbers(spark):
+    raw = ["1", " 0.0 ", "-0.5", "1.9", "1e0", "1d", "1f", "0F", "NaN", "2", "x", "", None, "."]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(raw)], "row_id int, label string")
+    assert {r[0]: r[1] for r in corpus.clean_labels(rows).collect()} == {0: 1, 1: 0, 2: 0, 3: 1, 4: 1}
+
+
 def test_url_indicators(spark):
     raw = ["https://login.secure.example.xyz/verify-account", "http://HTTP://A.TEST", "", "http://192.0.2.7/x",
            "http://a.test:99999/", "http://user@/x", "accountlogin.test", "http://999.1.1.1/"]
