@@ -160,7 +160,7 @@ def model_store_dir(spark: SparkSession, root: str) -> str:
     conf, jvm, state = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm, [root.rstrip("/")]
     for name in PROJECT_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        if pathpath_exists(spark, table_path(root, name)):
+        if path_exists(spark, table_path(root, name)):
             state += sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}"
                             for f in path.getFileSystem(conf).listStatus(path))
     key = hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
