@@ -147,8 +147,12 @@ def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c:
     return PipelineModel(stages=stages + [final, platt])
 
 
-def fit_model(name: str, train: DataFrame, features: list[str], params: dict | None = None) -> tuple[PipelineModel, float]:
-    """Fit one named model on the training rows; returns the model and the fit seconds."""
+def fit_model(name: str, train: DataFrame, features: list[str], params: dict | None = None,
+              cached: bool = False) -> tuple[PipelineModel, float]:
+    """Fit one named model on the training rows; returns the model and the fit seconds.
+
+    ``cached`` says that the caller keeps ``train`` in memory, and leaves that to it.
+    """
     train = train.select("row_id", *features, F.col("label").cast("double").alias("label"))
     n = train.count()
     # Iterative learners run several jobs per iteration; size partitions to the rows so
@@ -156,9 +160,10 @@ def fit_model(name: str, train: DataFrame, features: list[str], params: dict | N
     target = max(1, math.ceil(n / ROWS_PER_PARTITION))
     if target < train.rdd.getNumPartitions():
         train = train.coalesce(target)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if not cached:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
         train.count()
+    try:
         start = time.time()
         if name == "svm":
             p = params or {}
@@ -168,7 +173,8 @@ def fit_model(name: str, train: DataFrame, features: list[str], params: dict | N
             model = Pipeline(stages=[assembler(features), learner(name, len(features), n, params)]).fit(train)
         return model, time.time() - start
     finally:
-        train.unpersist()
+        if not cached:
+            train.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, keep: tuple = ("row_id", "split")) -> DataFrame:
