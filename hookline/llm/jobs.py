@@ -95,7 +95,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def line_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measure every document's text and keep those that consist of content lines."""
     docs = _read(spark, root, "documents")
-    field = line_labels.fit_line_field(quality.labels_of(docs, _read(spark, root, "labels")))
+    labelled = quality.labels_of(docs, _read(spark, root, "labels"), line_labels.MAX_LABELLED_ROWS)
+    field = line_labels.fit_line_field(labelled)
     return line_labels.judge_documents(docs, field)
 
 

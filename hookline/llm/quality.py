@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hookline.llm.columns import spare_name
 from hookline.llm.wordhash import hash_words, text_bytes, text_slices
+from hookline.session import staged
 
 HASHED_WORDS = 1 << 16
 FACTORS = 6
@@ -178,9 +179,16 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[
     return docs.withColumns({text: F.col("text"), **given}).mapInArrow(score, schema)
 
 
-def labels_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join ``docs(doc_id, text)`` with ``labels(doc_id, quality)`` for fitting."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+def labels_of(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, seed: int = 7) -> DataFrame:
+    """Texts and labels of at most ``max_rows`` labelled documents, written once for fitting.
+
+    Takes ``docs(doc_id, text)`` and ``labels(doc_id, quality)``. The sample, those with
+    the smallest hash of their id, is drawn from ids alone, so no text is shuffled.
+    """
+    known = docs.select("doc_id").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    drawn = (known.filter(F.col("label").isin(0, 1)).distinct()
+             .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label").limit(max_rows))
+    return staged(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
