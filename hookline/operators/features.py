@@ -28,15 +28,15 @@ def fetch_features(fetches: DataFrame, rules: SuffixRules) -> DataFrame:
     return pages.select("url", *CONTENT, *[ret[c].cast("int").alias(c) for c in RETRIEVAL])
 
 
-def extract_features(urls: DataFrame, rules: SuffixRules, whois: DataFrame, dns: DataFrame,
-                     fetches: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+def extract_features(urls: DataFrame, rules: SuffixRules | None = None, whois: DataFrame | None = None,
+                     dns: DataFrame | None = None, fetches: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
                      fetch_content: bool = True, url_col: str = "url",
                      crawl_features: DataFrame | None = None) -> DataFrame:
     """One 30-feature row per input row; other input columns pass through.
 
     Rows whose URL cannot be parsed keep their place: WHOIS day features are
     -1 and everything else 0, with ``extract_error`` true.  With
-    ``fetch_content=False`` only the lexical part is computed.
+    ``fetch_content=False`` only the lexical part is computed, and no lookup table is needed.
     """
     passthrough = [c for c in urls.columns]
     lex = lexical_columns(F.col(url_col))

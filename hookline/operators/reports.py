@@ -1,4 +1,4 @@
-"""Monitoring reports over the raw feeds: site risk, feed quality, domain profile."""
+"""Monitoring reports over the feeds: site risk, feed quality, domain profile, holdout overlap, domain age."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from hookline.functions.text import count_matches, digit_class, shannon_entropy, strip_ws
 from hookline.functions.urls import normalize_url, simple_host
+from hookline.session import staged
+
+# First day of each band of domain age; -1 stands for an unknown age.
+AGE_BANDS = (-1, 0, 30, 90, 180, 365, 1825, 3650)
 
 
 def site_risk_summary(url_feed: DataFrame) -> DataFrame:
@@ -102,6 +106,37 @@ def domain_profile(url_feed: DataFrame, rules, whois: DataFrame, dns: DataFrame,
                            "has_ns_record", "num_name_servers").orderBy(F.desc("phishing_rows"), "registered_domain")
 
 
+def holdout_domain_overlap(holdout_feed: DataFrame, url_feed: DataFrame, rules) -> DataFrame:
+    """Per feed, how many of the holdout's registered domains the corpus already holds.
+
+    The row with a NULL feed covers all feeds together. Rows without a URL have no
+    domain; hosts without a registered domain share the empty one. With an empty
+    holdout the share is NULL.
+    """
+    def domains(rows: DataFrame, *keep: str) -> DataFrame:
+        rows = rows.filter(F.col("url").isNotNull()).select("url", *keep)
+        return rules.add_url_parts(rows, "url", parts=("registered_domain",)).select("registered_domain", *keep).distinct()
+
+    held = staged(domains(holdout_feed), "holdout_domains")
+    seen = staged(domains(url_feed, "feed").join(held, "registered_domain", "left_semi"), "seen_domains")
+    per_feed = (url_feed.filter(F.col("feed").isNotNull()).select("feed").distinct()
+                .join(seen.groupBy("feed").agg(F.count(F.lit(1)).alias("n")), "feed", "left"))
+    overall = seen.agg(F.lit(None).cast("string").alias("feed"), F.count_distinct("registered_domain").alias("n"))
+    size = F.lit(held.count()).cast("long")
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return per_feed.unionByName(overall).select("feed", size.alias("holdout_domains"), n.alias("seen_domains"),
+                                                F.when(size > 0, n / size).alias("seen_share"))
+
+
+def domain_age_risk_curve(rows: DataFrame, starts: tuple[int, ...] = AGE_BANDS) -> DataFrame:
+    """Phishing share per band of ``domain_age_days``; a band begins at its start, in days."""
+    age = F.col("domain_age_days")
+    band = F.greatest(*[F.when(age >= s, F.lit(s)) for s in starts])
+    phishing = F.count_if(F.col("label") == 1)
+    return rows.groupBy(band.alias("min_age_days")).agg(
+        F.count(F.lit(1)).alias("urls"), phishing.alias("phishing"), (phishing / F.count(F.lit(1))).alias("phishing_share"))
+
+
 def feed_quality_report_sql() -> str:
     """The feed quality report stated in SQL over a view named url_feed."""
     from hookline.operators.sqltext import clean_label, lexical_ctes, stripped

@@ -119,12 +119,15 @@ def read_url_list(spark: SparkSession, root: str, label: int = 1) -> DataFrame:
 
 # ---- Enrichment -----------------------------------------------------------
 
-def _feed_with_site(spark: SparkSession, root: str, rules: SuffixRules) -> DataFrame:
-    feed = read_table(spark, root, "url_feed").select("row_id", "url")
-    lex = urls.extraction_fallback(feed, keep=("row_id", "url")).select("row_id", "url", "extract_error")
+def _with_site(rows: DataFrame, rules: SuffixRules) -> DataFrame:
+    lex = urls.extraction_fallback(rows, keep=tuple(rows.columns)).select(*rows.columns, "extract_error")
     return rules.add_url_parts(lex, "url", parts=("site_domain",), host_col="host")
 
 
+def _feed_with_site(spark: SparkSession, root: str, rules: SuffixRules) -> DataFrame:
+    return _with_site(read_table(spark, root, "url_feed").select("row_id", "url"), rules)
+
+
 def whois_features(spark: SparkSession, root: str) -> DataFrame:
     """WHOIS day features and availability for every feed row."""
     rules = rules_of(spark, root)
@@ -133,6 +136,18 @@ def whois_features(spark: SparkSession, root: str) -> DataFrame:
                      "domain_expiry_proximity_days", "whois_data_available")
 
 
+def domain_age_risk_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Phishing share of the labelled corpus by the age of the domain."""
+    rows = _with_site(dedup_urls(spark, root).select("url", "label"), rules_of(spark, root))
+    return reports.domain_age_risk_curve(enrich.whois_features(rows, read_table(spark, root, "whois_records"), AS_OF))
+
+
+def holdout_domain_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the holdout's registered domains that each feed already holds."""
+    return reports.holdout_domain_overlap(read_table(spark, root, "holdout_feed"), read_table(spark, root, "url_feed"),
+                                          rules_of(spark, root))
+
+
 def dns_features(spark: SparkSession, root: str) -> DataFrame:
     """DNS presence flags and name-server count for every feed row."""
     rules = rules_of(spark, root)

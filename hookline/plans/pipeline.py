@@ -96,6 +96,16 @@ def build_feature_dataset(spark: SparkSession, root: str, num_urls: int = 5000)
     return spark.read.parquet(path)
 
 
+def build_url_only_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-feature table of all labelled URLs without any lookup, for a fast first model; written as Parquet.
+
+    Features that need WHOIS, DNS or crawl data hold the values of a failed lookup.
+    """
+    table = staged(extract_features(jobs.dedup_urls(spark, root), fetch_content=False), "url_only_dataset")
+    log.info("urls that could not be parsed: %d", table.filter("extract_error").count())
+    return table.select("row_id", "url", *FEATURE_NAMES, "label")
+
+
 def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """URL, 30 features and label of the whole deduplicated corpus and of the holdout, as Parquet."""
     rows = corpus.dedup_urls(jobs.read_labelled_urls(spark, root), "load")

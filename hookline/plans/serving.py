@@ -66,6 +66,11 @@ def stream_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{d}/snapshot").orderBy("day")
 
 
+def scan_channel_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Phishing share and mean risk per scan channel and day, to spot a channel that attracts attacks."""
+    return scans.channel_risk(scans.read_scan_log(spark, _scan_log(spark, root)), read_table(spark, root, "scan_requests"))
+
+
 def stream_daily_requests_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Requests per UTC day and channel with a 24-hour lateness allowance."""
     d = fresh_dir(spark, "daily_requests")

@@ -135,12 +135,12 @@ def _unzip_lines(batches):
 def read_ranked_zip(spark: SparkSession, path: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The first member of each zip archive: headerless ``rank,domain`` lines.
 
-    Of the first ``limit`` lines, those with at least two fields give
-    https URLs with label 0.  Each archive is expanded in its own task.
+    Of the first ``limit`` lines of each archive, those with at least two
+    fields give https URLs with label 0.  Each archive is expanded in its own task.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     lines = files.mapInPandas(_unzip_lines, "path string, line_no long, line string")
-    first = lines.orderBy("path", "line_no").limit(limit)
+    first = lines.filter(F.col("line_no") <= limit)
     parts = F.split(F.col("line"), ",")
     domain = strip_ws(F.try_element_at(parts, F.lit(2)))
     return (first.filter((F.size(parts) >= 2) & (domain != ""))

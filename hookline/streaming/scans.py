@@ -124,6 +124,18 @@ def daily_trend(log_stream: DataFrame) -> DataFrame:
                  F.count_if(~F.col("is_phishing")).alias("legitimate")))
 
 
+def channel_risk(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Phishing share and mean risk of the logged scans per UTC day and channel.
+
+    The channel comes from the request with the scan's id; repeated deliveries count once.
+    """
+    channels = requests.select(F.col("request_id").alias("id"), "channel").dropDuplicates(["id"])
+    scans, phishing = F.count(F.lit(1)), F.count_if(F.col("is_phishing"))
+    return (log.join(channels, "id", "left").groupBy(utc_day(F.col("ts")).alias("day"), "channel")
+            .agg(scans.alias("scans"), phishing.alias("phishing"), (phishing / scans).alias("phishing_share"),
+                 F.avg("risk_percent").alias("mean_risk")))
+
+
 def run_aggregate(spark: SparkSession, log_table: str, build, snapshot: str, checkpoint: str):
     """Run a complete-mode aggregate over the scan log; each trigger rewrites the snapshot."""
     stream = spark.readStream.schema(LOG_SCHEMA).parquet(log_table)

@@ -45,6 +45,10 @@ def test_ranked_zip_and_csv(spark):
         fh.write(buf.getvalue())
     rows = feeds.read_ranked_zip(spark, os.path.join(d, "top.zip"), limit=3).collect()
     assert sorted((r["rank"], r["url"]) for r in rows) == [(1, "https://a.test")]
+    with zipfile.ZipFile(os.path.join(d, "more.zip"), "w") as archive:
+        archive.writestr("top.csv", "1,x.test\n2,y.test\n3,z.test\n")
+    both = feeds.read_ranked_zip(spark, os.path.join(d, "*.zip"), limit=2).collect()
+    assert sorted(r["url"] for r in both) == ["https://a.test", "https://x.test", "https://y.test"]
     c = _dir()
     with open(os.path.join(c, "m.csv"), "w") as fh:
         fh.write("GlobalRank,Domain\n1,e.test\n2, \n3,f.test\n")
