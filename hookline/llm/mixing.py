@@ -2,7 +2,7 @@
 
 Each source gets a target in words. A fixed hash orders its documents at random; whole
 passes over the source and the first part of one more pass meet the target. The hash
-also cuts every pass into blocks. A splitting tree then deals the blocks to shards:
+also cuts every pass into blocks that are small against a shard. A splitting tree then deals the blocks to shards:
 at each node a multivariate hypergeometric draw decides how many blocks of each source
 go left, so every source's quota is met exactly and each shard is a fair sample.
 Shards take disjoint runs of a source's permuted blocks and are shuffled locally.
@@ -24,6 +24,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
 SHARD_WORDS = 500_000
+# A block holds at most about this part of a shard's words, so each shard draws many of them.
+SHARD_BLOCKS = 128
 BLOCK_BITS = 10
 HASH_BITS = 60
 
@@ -40,7 +42,7 @@ class Mixture:
     def place(self, docs: DataFrame) -> DataFrame:
         """Add ``drawn`` to rows with ``source`` and ``_draw``: one (shard, order) for each copy taken."""
         rows = docs.join(small_side(self.sources), docs["source"].eqNullSafe(self.sources["source_name"]))
-        rows = (rows.withColumn("_block", _block("_draw"))
+        rows = (rows.withColumn("_block", _mixing_block("_draw"))
                 .join(small_side(self.blocks), ["source_id", "_block"], "left"))
         passes = F.col("passes") + (F.col("_draw") < F.col("cut")).cast("int")
         drawn = F.transform(F.slice("shards", 1, passes), lambda shard, copy: F.struct(
@@ -58,6 +60,31 @@ def _block(draw: str, level: int = 1) -> Column:
     return F.shiftright(draw, HASH_BITS - BLOCK_BITS * level)
 
 
+def _mixing_block(draw: str) -> Column:
+    """The block of a document, out of ``2 ** block_bits`` in its source."""
+    return F.call_function("shiftright", F.col(draw), F.lit(HASH_BITS) - F.col("block_bits"))
+
+
+def _block_bits(shard_words: int) -> Column:
+    """Larger sources are cut into more blocks, so that blocks stay small against a shard."""
+    blocks = F.col("source_size") * (SHARD_BLOCKS / shard_words)
+    return F.greatest(F.lit(BLOCK_BITS), F.ceil(F.log2(F.greatest(blocks, F.lit(1.0))))).cast("int")
+
+
+def _numbered(blocks: DataFrame, seed: int) -> DataFrame:
+    """Add ``place``: a random order of each source's blocks, from 1.
+
+    Blocks are ranked inside hash bins, and bin sizes give the offsets, so no task holds a whole source.
+    """
+    rows = blocks.withColumn("_at", F.xxhash64(F.lit(seed), "_block", "copy"))
+    rows = staged(rows.withColumn("_bin", F.shiftright("_at", 64 - BLOCK_BITS)), "mixture_block_order")
+    before = F.sum("size").over(Window.partitionBy("source_id").orderBy("_bin")) - F.col("size")
+    bins = rows.groupBy("source_id", "_bin").agg(F.count("*").alias("size")).withColumn("before", before).drop("size")
+    rank = F.row_number().over(Window.partitionBy("source_id", "_bin").orderBy("_at", "_block", "copy"))
+    return (rows.withColumn("rank", rank).join(bins, ["source_id", "_bin"])
+            .select("source_id", "_block", "copy", (F.col("before") + F.col("rank")).cast("int").alias("place")))
+
+
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
                    max_passes: int = MAX_PASSES) -> DataFrame:
     """Add ``source_id`` and ``target`` to rows of ``source_name`` and ``source_size``.
@@ -158,15 +185,15 @@ def draw_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_sh
     sources = staged(source_targets(sizes, weights, total_share, max_passes), "mixture_targets")
     measured = rows.join(small_side(sources), rows["source"].eqNullSafe(sources["source_name"])).select(
         "doc_id", "source", "size", "draw", "source_id")
-    sources = staged(_with_cuts(measured, sources), "mixture_sources")
+    sources = staged(_with_cuts(measured, sources).withColumn("block_bits", _block_bits(shard_words)), "mixture_sources")
 
     # Each pass over a source is cut into blocks; the last pass ends at the cut.
-    bins = measured.select("source_id", _block("draw").alias("_block")).distinct().join(small_side(sources), "source_id")
-    passes = F.col("passes") + (F.shiftleft("_block", HASH_BITS - BLOCK_BITS) < F.col("cut")).cast("int")
-    blocks = (bins.filter(passes > 0).select("source_id", "_block", F.explode(F.sequence(F.lit(1), passes)).alias("copy"))
-              .withColumn("place", F.row_number().over(Window.partitionBy("source_id").orderBy(
-                  F.xxhash64(F.lit(seed), "_block", "copy"), "_block", "copy"))))
-    blocks = staged(blocks, "mixture_blocks")
+    bins = (measured.select("source_id", "draw").join(small_side(sources), "source_id")
+            .select("source_id", "passes", "cut", "block_bits", _mixing_block("draw").alias("_block")).distinct())
+    start = F.call_function("shiftleft", F.col("_block"), F.lit(HASH_BITS) - F.col("block_bits"))
+    passes = F.col("passes") + (start < F.col("cut")).cast("int")
+    blocks = bins.filter(passes > 0).select("source_id", "_block", F.explode(F.sequence(F.lit(1), passes)).alias("copy"))
+    blocks = staged(_numbered(blocks, seed), "mixture_blocks")
     words = sources.agg(F.sum("target")).first()[0] or 0
     depth = ceil(log2(max(1, words / shard_words)))
     quotas = deal_quotas(blocks.groupBy("source_id").agg(F.count("*").cast("int").alias("n")), depth, seed)

@@ -82,6 +82,16 @@ def test_mixture_meets_targets(spark, rng):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_every_shard_holds_the_mix(spark):
+    # 60,000 documents of one word in two sources: far more shards than a source once had blocks for.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), F.when(
+        F.col("id") < 30_000, "a").otherwise("b").alias("source"))
+    drawn = mixing.document_shares(docs, weights=(1.0, 1.0), total_share=1.0, shard_words=120).select("source", F.explode("drawn.shard").alias("shard"))
+    shards = drawn.groupBy("shard").agg(F.count("*").alias("n"), F.avg((F.col("source") == "a").cast("int")).alias("part")).toPandas()
+    assert len(shards) == 512 and shards.n.sum() == 60_000
+    assert shards.part.std() < 0.08 and shards.part.between(0.2, 0.8).all()
+
+
 def test_splitting_tree_keeps_every_quota(spark):
     quotas = {0: 37, 1: 1, 2: 90}
     dealt = mixing.deal_quotas(table(spark, list(quotas.items()), "source_id int, n int"), 3, 5).toPandas()
