@@ -1,7 +1,7 @@
 """Token ids as raw binary shards, with a minimal perfect hash index for keyed access.
 
 Layout of a store folder: ``shard-N.ids`` holds the ids of its documents back to back,
-in ascending key order over all shards, and nothing else. ``index-N.npz`` covers
+in ascending key order over all shards or in the order of the rows, and nothing else. ``index-N.npz`` covers
 the keys whose hash falls into segment N: a minimal perfect hash gives each key its own slot
 out of as many slots as keys, and the slot holds a fingerprint of the key, the shard, the
 offset and the number of ids. A lookup thus reads one slot and one range of one shard.
@@ -95,12 +95,16 @@ def _hashed_key(key: str, copy: str | None) -> F.Column:
     return F.xxhash64(F.lit("key"), key, F.col(copy) if copy else F.lit(0))
 
 
-def write_token_store(docs: DataFrame, tokenizer: str, key: str = "doc_id", end_id: int = 0) -> TokenStore:
+def write_token_store(docs: DataFrame, tokenizer: str, key: str = "doc_id", end_id: int = 0,
+                      by_key: bool = True) -> TokenStore:
     """Encode every text of ``docs(key, text)`` and write its ids, each text followed by ``end_id``.
 
     ``tokenizer`` is the path of a tokenizers file that all executors can read. A null
     text counts as empty. A null key sorts first. Rows that repeat a key are all
     written, next to each other. An empty table gives a store without shards.
+
+    Without ``by_key``, each partition of ``docs`` becomes a shard and its rows keep their
+    order, so a shuffled mixture stays shuffled; repeated keys then lie where their rows do.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "token_store")
@@ -130,8 +134,13 @@ def write_token_store(docs: DataFrame, tokenizer: str, key: str = "doc_id", end_
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    entries = staged(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
+    if by_key:
+        rows = rows.repartitionByRange("key").sortWithinPartitions("key")
+    entries = staged(rows.mapInArrow(
         write, f"key {kind}, shard int, copy int, at long, n_tokens long, id_bytes int"), "token_entries")
+    if not by_key:
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("shard", "at")) - 1
+        entries = entries.withColumn("copy", copy)
     # One row for each shard: where its first id stands in the whole sequence.
     sizes = entries.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     before = F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")
@@ -224,9 +233,9 @@ def read_documents(keys: DataFrame, store: TokenStore, key: str = "doc_id", copy
                        *(["ids"] if with_ids else []))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", by_key: bool = True) -> DataFrame:
     """Write a store of all ``docs`` and read every document back from it, without its ids."""
-    store = write_token_store(docs, tokenizer, key)
+    store = write_token_store(docs, tokenizer, key, by_key=by_key)
     copies = docs.groupBy(key).agg(F.count("*").cast("int").alias("n")).select(
         key, F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy_number"))
     return read_documents(copies, store, key, "copy_number", with_ids=False).drop("copy_number")

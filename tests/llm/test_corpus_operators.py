@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from hookline.llm import mixing, ngram_join, token_rollup
-from hookline.session import fresh_dir
+from hookline.session import fresh_dir, staged
 from tests.llm.conftest import ODD_TEXTS, sentence, table
 
 
@@ -119,3 +119,12 @@ def test_pipeline_runs_and_keeps_columns(spark):
         kept = stage(spark, docs, root)
         assert kept.columns == docs.columns and kept.count() > 0, name
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_token_stage_keeps_the_mixed_order(spark, rng):
+    import corpus_pipeline
+    docs = table(spark, [(i, sentence(rng, 5), "ab"[i // 200]) for i in range(400)], "doc_id long, text string, source string")
+    mixed = staged(mixing.mixed_documents(docs, shard_words=300), "mixed_test")
+    order = [r.doc_id for r in mixed.select("doc_id", "text").collect()]
+    written = corpus_pipeline.encode_tokens(spark, mixed, "").orderBy("start").collect()
+    assert len(order) > len(set(order)) and [r.doc_id for r in written] == order
