@@ -1,17 +1,21 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree's states are contexts of different lengths. A context of one or more words
-becomes a state only if it is frequent and the words after it are distributed clearly
+becomes a state only if it occurs often enough and the words after it are distributed clearly
 differently than after its own shorter suffix. A word's probability comes from the longest state
 that matches the words before it, smoothed with the distribution of the next shorter one.
 
-Word counts cover the whole corpus and stay distributed. Words and contexts that make up at
-least a fixed share of the corpus are few by definition, so their counts are sent to
-every task; only rare words are looked up in a join, where no key can be hot.
+Every sequence of words has one gain: what it adds to the score of a text wherever it occurs.
+As the end of a context and its next word, it replaces the chance under the shorter context;
+as a state, it leaves a part of the next word's chance to the shorter context. A text's score is
+thus a sum over its sequences. The tree grows with the corpus, so counts and gains are written
+tables. Sequences that make up a fixed share of the corpus are few by definition and go
+to every task; all others are looked up in a join, where no key can be hot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +24,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hookline.llm.columns import small_side
 from hookline.llm.wordhash import Words, hash_words, mix, text_slices
 from hookline.session import staged
 
 END = np.uint64(0x5E4D)
-# Words of at least this share of the corpus are common: at most a million of them can exist.
+# Sequences of at least this share of the corpus are common: at most a million of each length can exist.
 COMMON_SHARE = 2.0 ** -20
-# Contexts of at least this share of the corpus can become states.
-CONTEXT_SHARE = 2.0 ** -16
+# A context needs this many occurrences to become a state, whatever the size of the corpus.
+MIN_CONTEXT_COUNT = 16
 MAX_CONTEXT_WORDS = 2
 MIN_DIVERGENCE = 0.02
 SMOOTHING = 20.0
 KEPT_COUNTS = 2_000_000
+# Tasks get a set of keys to skip needless lookups only if it has at most so many.
+SENT_KEYS = 2_000_000
 
 
 @dataclass
@@ -56,12 +63,18 @@ class Table:
 
 @dataclass
 class SuffixTree:
-    """States by length: how much each leaves to its shorter suffix, and the words it counts itself."""
+    """Common words with counts, common sequences with gains, and the table of all other gains.
+
+    ``states`` holds the keys of all states, or None if they are too many to send to tasks.
+    """
 
     common: Table
     total: int
     distinct: int
-    states: list[tuple[Table, Table]]
+    max_context: int
+    frequent: Table
+    states: Table | None
+    gains: DataFrame
 
 
 def _tokens(column: pa.Array) -> Words:
@@ -70,18 +83,21 @@ def _tokens(column: pa.Array) -> Words:
     return Words(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
 
 
-def _contexts(tokens: Words, length: int) -> np.ndarray:
-    """For each token, the hash of the ``length`` tokens before it in its text, or 0 if there are fewer."""
+def _sequences(tokens: Words, length: int) -> np.ndarray:
+    """For each token, the key of the ``length`` tokens that end with it, or 0 if its text has fewer before."""
+    if length == 1:
+        return tokens.hashes
     keys = np.full(len(tokens.hashes), length, np.uint64)
-    for back in range(length, 0, -1):
-        keys[back:] = mix(keys[back:] * np.uint64(31) + tokens.hashes[:-back])
+    for back in range(length - 1, -1, -1):
+        keys[back:] = mix(keys[back:] * np.uint64(31) + tokens.hashes[:len(keys) - back])
     place = np.arange(len(keys)) - np.repeat(tokens.first[:-1], np.diff(tokens.first))
-    keys[place < length] = 0
+    keys[place < length - 1] = 0
     return keys
 
 
-def _event(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0x9E3779B97F4A7C15) + token)
+def _before(keys: np.ndarray) -> np.ndarray:
+    """The key that stands one token earlier."""
+    return np.concatenate([np.zeros(1, np.uint64), keys[:-1]])
 
 
 class _Counter:
@@ -113,14 +129,20 @@ def _collect(counts: DataFrame, names: list[str]) -> list[np.ndarray]:
     return [table[n].to_numpy() for n in names]
 
 
+def _key_set(keys: DataFrame) -> Table | None:
+    """The keys of a one-column table, or None if they are too many to send to tasks."""
+    if keys.count() > SENT_KEYS:
+        return None
+    found = _collect(keys, keys.columns)[0].view(np.uint64)
+    return Table.of(found, np.zeros(len(found), bool))
+
+
 def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
                     min_divergence: float = MIN_DIVERGENCE) -> tuple[SuffixTree, DataFrame]:
     """Count ``training(text)`` and grow the tree; also returns the counts of all words.
 
     Null and empty texts count as one end. An empty table gives a tree that knows no word.
     """
-    context = training.sparkSession.sparkContext
-
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter(["word"])
         for batch in text_slices(batches):
@@ -131,84 +153,59 @@ def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
     words = staged(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     keys, counts = _collect(words.filter(F.col("n") >= total * COMMON_SHARE), ["word", "n"])
-    tree = SuffixTree(Table.of(keys.view(np.uint64), counts.astype(float)), total, distinct, [])
-    # The frequent contexts of each length extend those of the length before.
-    frequent = Table.of(keys.view(np.uint64)[counts >= total * CONTEXT_SHARE], counts[counts >= total * CONTEXT_SHARE].astype(float))
-    suffixes = Table(np.array([_single(k) for k in frequent.keys], np.uint64), frequent.values)
-    heads = Table.of(suffixes.keys, suffixes.values)
+    common = Table.of(keys.view(np.uint64), counts.astype(float))
+
+    level = words.select(F.col("word").alias("key"), "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("chance"))
+    states = words.select(F.col("word").alias("key"), "n", F.lit(0.0).alias("gain")).limit(0)
+    gains = states
     for length in range(1, max_context + 1):
-        shared = context.broadcast((heads, frequent))
-
-        def count_next(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
-            before, likely = shared.value
-            counter = _Counter(["event", "context", "shorter", "word", "longer"])
-            for batch in text_slices(batches):
-                tokens = _tokens(batch.column("text"))
-                past = _contexts(tokens, length)
-                pick = np.flatnonzero(before.find(past)[0])
-                pick = pick[likely.find(tokens.hashes[pick])[0]]
-                shorter = _contexts(tokens, length - 1) if length > 1 else np.zeros_like(past)
-                longer = _following(tokens, length)
-                yield from counter.add(_event(past[pick], tokens.hashes[pick]), past[pick], shorter[pick],
-                                       tokens.hashes[pick], longer[pick])
-            yield from counter.flush()
-
-        kept = (texts.mapInArrow(count_next, "event long, context long, shorter long, word long, longer long, n long")
-                .groupBy("event", "context", "shorter", "word", "longer").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= total * COMMON_SHARE))
-        past, shorter, word, longer, n = (a.view(np.uint64) if i < 4 else a.astype(float) for i, a in enumerate(
-            _collect(kept, ["context", "shorter", "word", "longer", "n"])))
-        tree.states.append(_grow(tree, heads, past, shorter, word, n, min_divergence))
-        often = n >= total * CONTEXT_SHARE
-        heads = Table.of(longer[often], n[often])
-    return tree, words
-
-
-def _single(word: np.uint64) -> np.uint64:
-    return mix(np.array([1], np.uint64) * np.uint64(31) + word)[0]
-
-
-def _following(tokens: Words, length: int) -> np.ndarray:
-    """For each token, the context of ``length + 1`` tokens that ends with it."""
-    keys = np.full(len(tokens.hashes), length + 1, np.uint64)
-    for back in range(length, -1, -1):
-        keys[back:] = mix(keys[back:] * np.uint64(31) + tokens.hashes[:len(keys) - back])
-    return keys
+        level, found = _grow(texts, level, length, min_divergence)
+        gains = gains.unionByName(level.filter("gain != 0").select("key", "n", "gain")).unionByName(found)
+        states = states.unionByName(found)
+    # A sequence can be both a state and the end of a shorter one; then it has two gains.
+    frequent = gains.filter(F.col("n") >= total * COMMON_SHARE).groupBy("key").agg(F.sum("gain").alias("gain"))
+    keys, values = _collect(frequent, ["key", "gain"])
+    rare = gains.filter(F.col("n") < total * COMMON_SHARE).select("key", "gain")
+    return SuffixTree(common, total, distinct, max_context, Table.of(keys.view(np.uint64), values),
+                      _key_set(states.select("key")), rare), words
+
+
+def _grow(texts: DataFrame, level: DataFrame, length: int, min_divergence: float) -> tuple[DataFrame, DataFrame]:
+    """Count every word after the contexts of ``length`` words, and keep the contexts that diverge.
+
+    ``level`` has the ``key``, ``n`` and log10 ``chance`` of sequences of ``length`` words.
+    Returns the same, with ``gain``, for sequences one word longer, and the states with theirs.
+    """
+    contexts = staged(level.filter(F.col("n") >= MIN_CONTEXT_COUNT).select(
+        F.col("key").alias("context"), F.col("n").alias("size")), "suffix_contexts")
+    shared = texts.sparkSession.sparkContext.broadcast(_key_set(contexts.select("context")))
 
+    def count_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = shared.value
+        counter = _Counter(["key", "context", "shorter"])
+        for batch in text_slices(batches):
+            tokens = _tokens(batch.column("text"))
+            keys, shorter = _sequences(tokens, length + 1), _sequences(tokens, length)
+            past = _before(shorter)
+            pick = np.flatnonzero((keys != 0) & (True if often is None else often.find(past)[0]))
+            yield from counter.add(keys[pick], past[pick], shorter[pick])
+        yield from counter.flush()
 
-def _grow(tree: SuffixTree, heads: Table, past: np.ndarray, shorter: np.ndarray, word: np.ndarray, n: np.ndarray,
-          min_divergence: float) -> tuple[Table, Table]:
-    """Keep the contexts whose next words diverge from those of their shorter suffix."""
-    if not len(past):
-        empty = Table(np.zeros(0, np.uint64), np.zeros(0))
-        return empty, empty
-    states, place = np.unique(past, return_inverse=True)
-    size = heads.find(states)[1]
-    below = 10 ** log_chance(tree, [shorter], word)
-    # A context keeps its own counts; what they leave goes to the shorter suffix.
-    own = np.bincount(place, n)
-    rest = (size - own + SMOOTHING) / (size + SMOOTHING)
-    chance = n / (size[place] + SMOOTHING) + rest[place] * below
-    gain = np.bincount(place, n / size[place] * np.log(chance / below)) + (1 - own / size) * np.log(rest)
-    good = gain >= min_divergence
-    pick = good[place]
-    return Table.of(states[good], np.log10(rest[good])), Table.of(_event(past[pick], word[pick]), np.log10(chance[pick]))
-
-
-def log_chance(tree: SuffixTree, contexts: list[np.ndarray], words: np.ndarray,
-               known: np.ndarray | None = None) -> np.ndarray:
-    """log10 probability of words after contexts, given from the shortest to the longest.
-
-    Without ``known``, words outside the common ones count as never seen.
-    """
-    found, count = tree.common.find(words)
-    count = np.where(found, count, 0) if known is None else known
-    chance = np.log10((count + 1) / (tree.total + tree.distinct + 1))
-    for context, (states, events) in zip(contexts, tree.states):
-        is_state, rest = states.find(context)
-        counted, own = events.find(_event(context, words))
-        chance = np.where(is_state, np.where(counted, own, chance + rest), chance)
-    return chance
+    counted = (texts.mapInArrow(count_next, "key long, context long, shorter long, n long")
+               .groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).join(small_side(contexts), "context"))
+    below = level.select(F.col("key").alias("shorter"), F.col("chance").alias("below"))
+    # What a context's own counts leave goes to the shorter suffix.
+    own = F.log10((F.col("n") + SMOOTHING * F.pow(F.lit(10.0), "below")) / (F.col("size") + SMOOTHING))
+    rows = staged(counted.join(below, "shorter").drop("shorter"), "suffix_counts").withColumn("own", own)
+    divergence = F.sum(F.col("n") / F.col("size") * (F.col("own") - F.col("below"))) * math.log(10)
+    states = staged(rows.groupBy("context", "size").agg(divergence.alias("divergence"))
+                    .filter(F.col("divergence") >= min_divergence)
+                    .select("context", F.log10(SMOOTHING / (F.col("size") + SMOOTHING)).alias("rest"), "size"), "suffix_states")
+    is_state = F.col("rest").isNotNull()
+    longer = rows.join(small_side(states.select("context", "rest")), "context", "left").select(
+        "key", "n", F.when(is_state, F.col("own")).otherwise(F.col("below")).alias("chance"),
+        F.when(is_state, F.col("own") - F.col("below") - F.col("rest")).otherwise(0.0).alias("gain"))
+    return longer, states.select(F.col("context").alias("key"), F.col("size").alias("n"), F.col("rest").alias("gain"))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, words: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -217,36 +214,54 @@ def score_texts(docs: DataFrame, tree: SuffixTree, words: DataFrame, keep: tuple
     ``score`` is the log10 probability of the whole text and its end under the tree,
     ``base_score`` the one under single word counts. A null text is empty: only its end counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast((tree.common, tree.frequent, tree.states))
+    size, longest = tree.total + tree.distinct + 1, tree.max_context + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, frequent, states = shared.value
         for batch in text_slices(batches):
-            model = shared.value
             tokens = _tokens(batch.column("text"))
-            found, count = model.common.find(tokens.hashes)
-            count = np.where(found, count, 0)
-            base = np.log10((count + 1) / (model.total + model.distinct + 1))
-            full = log_chance(model, [_contexts(tokens, k + 1) for k in range(len(model.states))], tokens.hashes, count)
+            found, count = common.find(tokens.hashes)
+            base = np.log10((np.where(found, count, 0) + 1) / size)
+            has, gain = frequent.find(tokens.hashes)
+            full = base + np.where(has, gain, 0)
+            places, sent = [np.flatnonzero(~found)], [tokens.hashes[~found]]
+            past = tokens.hashes
+            for length in range(2, longest + 1):
+                keys = _sequences(tokens, length)
+                has, gain = frequent.find(keys)
+                full += np.where(has, gain, 0)
+                # Only states and what follows them have gains.
+                may = True if states is None else states.find(keys)[0] | states.find(_before(past))[0]
+                open_keys = np.flatnonzero(~has & (keys != 0) & may)
+                places.append(open_keys)
+                sent.append(keys[open_keys])
+                past = keys
+            place, keys = np.concatenate(places), np.concatenate(sent)
+            order = np.argsort(place, kind="stable")
+            ends = np.searchsorted(place[order], tokens.first)
             starts = tokens.first[:-1]
-            rare = np.flatnonzero(~found)
-            ends = np.searchsorted(rare, tokens.first)
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(c) for c in keep], pa.array(np.diff(tokens.first), pa.int64()),
                 pa.array(np.add.reduceat(found, starts, dtype=np.int64)), pa.array(np.add.reduceat(base, starts)),
                 pa.array(np.add.reduceat(full, starts)), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(tokens.hashes[rare].view(np.int64)))],
+                    pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))],
                 [*keep, "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     rows = docs.select(*keep, "text").mapInArrow(
         score, kinds + "n_tokens long, n_known long, base_score double, score double, rare array<long>")
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text_scores")
-    # Rare words fall back to their own counts in either score, so one sum corrects both.
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(words, "word")
-            .groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1.0)).alias("gain")))
+    # A rare word's own count adds to both scores, all other gains only to the tree's.
+    counted = F.log10(F.col("n") + 1.0)
+    known = (words.filter(F.col("n") < tree.total * COMMON_SHARE)
+             .select(F.col("word").alias("key"), F.lit(1).alias("seen"), counted.alias("base"), counted.alias("gain"))
+             .unionByName(tree.gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain")))
+    rare = (rows.select("row", F.explode("rare").alias("key")).join(known, "key")
+            .groupBy("row").agg(F.sum("seen").alias("seen"), F.sum("base").alias("base"), F.sum("gain").alias("gain")))
 
     def plus(name: str, extra: str) -> Column:
         return (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
 
-    return (rows.drop("rare").join(rare, "row", "left")
-            .select(*keep, "n_tokens", plus("n_known", "seen"), plus("base_score", "gain"), plus("score", "gain")))
+    return (rows.drop("rare").join(rare.withColumnRenamed("base", "base_gain"), "row", "left")
+            .select(*keep, "n_tokens", plus("n_known", "seen"), plus("base_score", "base_gain"), plus("score", "gain")))

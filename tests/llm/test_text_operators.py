@@ -168,6 +168,24 @@ def test_word_counts_and_probabilities(spark, rng):
             assert row.score > base
 
 
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    # Three million words, of which a phrase of two rare words is a tiny share.
+    filler = spark.range(1000).select("id", F.repeat(F.lit("x "), 3000).alias("text"))
+    phrase = spark.range(40).select("id", F.lit("left right").alias("text"))
+    tree, words = suffix_model.fit_suffix_tree(filler.union(phrase))
+    row = suffix_model.score_texts(table(spark, [(1, "left right"), (2, "right left")]), tree, words).filter("doc_id = 1").first()
+    size = 3_000_000 + 1000 + 80 + 40 + 4 + 1
+    base = {"left": 41 / size, "right": 41 / size, "end": 1041 / size}
+
+    def after(n, total, below):
+        return (n + 20 * below) / (total + 20)
+
+    # Each word follows in all 40 cases; the end also follows both words together.
+    end = after(40, 40, after(40, 40, base["end"]))
+    assert math.isclose(row.score, math.log10(base["left"] * after(40, 40, base["right"]) * end), rel_tol=1e-9)
+    assert math.isclose(row.base_score, sum(math.log10(b) for b in base.values()), rel_tol=1e-9)
+
+
 def test_archives_round_trip(spark):
     from hookline.llm import warc
     big = "<p>é</p>" * 30_000
