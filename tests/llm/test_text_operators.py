@@ -186,6 +186,16 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
     assert math.isclose(row.base_score, sum(math.log10(b) for b in base.values()), rel_tol=1e-9)
 
 
+def test_rare_words_are_predicted_by_common_contexts(spark):
+    filler = spark.range(1000).select(F.repeat(F.lit("x y "), 1500).alias("text"))
+    tree, words = suffix_model.fit_suffix_tree(filler.union(spark.range(40).select(F.lit("x right").alias("text"))))
+    row = suffix_model.score_texts(table(spark, [(1, "x right")]), tree, words).first()
+    size, seen = 3_000_000 + 1000 + 120 + 4 + 1, 1_500_000 + 40
+    right = (40 + 20 * 41 / size) / (seen + 20)
+    end = (40 + 20 * (40 + 20 * 1041 / size) / 60) / 60
+    assert math.isclose(row.score, math.log10((seen + 1) / size * right * end), rel_tol=1e-9)
+
+
 def test_archives_round_trip(spark):
     from hookline.llm import warc
     big = "<p>é</p>" * 30_000
