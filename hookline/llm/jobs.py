@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hookline.llm import (decontamination, line_labels, mixing, ngram_join, personal_data, quality, suffix_model,
-                          token_rollup, token_store, warc)
+from hookline.llm import (chat_trees, decontamination, line_labels, mixing, ngram_join, personal_data, quality,
+                          ranked_search, suffix_model, token_rollup, token_store, warc, word_runs)
 from hookline.session import fresh_dir
 from hookline.sources.tables import table_path
 
@@ -107,3 +107,35 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scored = suffix_model.score_texts(docs, tree, words)
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def passages_found(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark passage best."""
+    return ranked_search.search_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations that have one turn after the other, and report what reading them back gives.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Every row is a turn; rows with the same turn number follow
+    each other by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    threads = turns.select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("message"), "role", "text").select(
+        "tree", "message", F.when(F.col("message") > 1, F.col("message") - 1).alias("parent"), F.lit(0.0).alias("score"), "role", "text")
+    checked = chat_trees.check_conversations(chat_trees.format_conversations(threads))
+    return checked.select(F.col("tree").alias("conv_id"), "n_turns", "turns_sha256", F.col("learned_chars").alias("loss_chars"),
+                          F.col("learned_sha256").alias("loss_sha256"), "formatted_chars")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its runs of repeated words, the longest one, and a digest without them."""
+    found = word_runs.collapse_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.shortness")).alias("length"),
+        "longest.period", F.expr("(-1000 * longest.shortness) div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

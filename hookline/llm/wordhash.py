@@ -6,13 +6,15 @@ Arrow columns; their bytes are hashed in place, a few megabytes at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+# Longer texts are hashed in pieces, which bounds the memory that one needs.
+PIECE_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -63,23 +65,44 @@ def white_space(raw: np.ndarray) -> np.ndarray:
     return (raw == 32) | ((raw >= 9) & (raw <= 13))
 
 
-def hash_words(column: pa.Array, lower: bool = True) -> Words:
-    """Hash the words between ASCII white space; ``lower`` treats A-Z as a-z."""
+def term_breaks(raw: np.ndarray) -> np.ndarray:
+    """Every ASCII byte that is neither a letter nor a digit."""
+    letter = raw | 32
+    return (raw < 128) & ~((letter >= 97) & (letter <= 122)) & ~((raw >= 48) & (raw <= 57))
+
+
+def _pieces(raw: np.ndarray, apart: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Cut bytes between words into pieces of about ``PIECE_BYTES``; a longer word stays whole."""
+    begin, size = 0, len(raw)
+    while begin < size:
+        end, gap = begin + PIECE_BYTES, np.zeros(0, np.int64)
+        while end < size and not len(gap):
+            gap = np.flatnonzero(apart(raw[end:end + PIECE_BYTES]))
+            end += int(gap[0]) if len(gap) else PIECE_BYTES
+        yield begin, min(end, size)
+        begin = end
+
+
+def hash_words(column: pa.Array, lower: bool = True,
+               apart: Callable[[np.ndarray], np.ndarray] = white_space) -> Words:
+    """Hash the words between the bytes that ``apart`` marks; ``lower`` treats A-Z as a-z."""
     raw, offsets = text_bytes(column)
-    size = len(raw)
-    if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~white_space(raw)
-    edge = np.ones(size + 1, bool)
-    edge[1:-1] = inside[1:] != inside[:-1]
-    edge[offsets] = True
-    edges = np.flatnonzero(edge)
-    starts, ends = edges[:-1], edges[1:]
-    real = inside[starts]
-    starts, ends = starts[real], ends[real]
-    if lower:
-        raw = raw + ((raw >= 65) & (raw <= 90)).astype(np.uint8) * np.uint8(32)
-    return Words(hash_spans(raw, starts, ends), np.searchsorted(starts, offsets))
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for begin, end in _pieces(raw, apart):
+        part = raw[begin:end]
+        inside = ~apart(part)
+        edge = np.ones(len(part) + 1, bool)
+        edge[1:-1] = inside[1:] != inside[:-1]
+        edge[offsets[(offsets >= begin) & (offsets <= end)] - begin] = True
+        edges = np.flatnonzero(edge)
+        starts, ends = edges[:-1], edges[1:]
+        real = inside[starts]
+        starts, ends = starts[real], ends[real]
+        if lower:
+            part = part + ((part >= 65) & (part <= 90)).astype(np.uint8) * np.uint8(32)
+        hashes.append(hash_spans(part, starts, ends))
+        places.append(starts + begin)
+    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets))
 
 
 def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
