@@ -38,10 +38,10 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """For each message, what lies 1, 2, 4, ... steps above it, with the scores summed on the way.
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For each message, what lies 1, 2, 4, ... steps above it, and each one's depth and summed score.
 
-    The last table has no message with anything above; it tells every message's depth and total score.
+    Messages that have reached their root drop out of the joins, so a long thread costs no others.
     """
     links = messages.select("tree", "message", "parent", "score")
     parents = links.select(F.col("tree").alias("t"), F.col("message").alias("m"))
@@ -49,15 +49,17 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     known = links.join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("m")), "left")
     step = staged(known.select("tree", "message", F.col("m").alias("above"), F.lit(1).cast("long").alias("steps"),
                                F.col("score").alias("total")), "chat_steps")
-    steps, size = [step], step.count()
-    while 1 << len(steps) <= 2 * size and not step.filter("above is not null").isEmpty():
-        upper = step.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"),
-                            F.col("steps").alias("more"), F.col("total").alias("extra"))
-        step = staged(step.join(upper, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("m")), "left").select(
-            "tree", "message", F.col("next").alias("above"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), "chat_steps")
-        steps.append(step)
-    return steps
+    steps, size, arrived = [step.filter("above is not null")], step.count(), step.filter("above is null")
+    while 1 << len(steps) <= 2 * size and not steps[-1].isEmpty():
+        upper = arrived.unionByName(steps[-1]).select(
+            F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"), F.col("steps").alias("more"),
+            F.col("total").alias("extra"))
+        step = staged(steps[-1].join(upper, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("m"))).select(
+            "tree", "message", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"),
+            (F.col("total") + F.col("extra")).alias("total")), "chat_steps")
+        steps.append(step.filter("above is not null"))
+        arrived = arrived.unionByName(step.filter("above is null"))
+    return steps, arrived
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -67,18 +69,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     of its messages; ties go to the smaller leaf. Returns ``tree``, ``leaf``, ``position`` (from 0 at
     the root) and ``message``. Messages that answer each other in a circle have no root and no path.
     """
-    steps = _climb(messages)
-    answered = steps[0].filter("above is not null").select(F.col("tree").alias("t"), F.col("above").alias("m")).distinct()
-    leaves = steps[-1].filter("above is null").join(
-        answered, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m")), "left_anti")
+    steps, arrived = _climb(messages)
+    answered = steps[0].select(F.col("tree").alias("t"), F.col("above").alias("m")).distinct()
+    leaves = arrived.join(answered, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m")), "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "message")
     best = leaves.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= branches)
     path = staged(best.select("tree", F.col("message").alias("leaf"), (F.col("steps") - 1).alias("position"), "message"), "chat_paths")
-    for level in reversed(range(len(steps) - 1)):
-        up = steps[level].filter("above is not null").select(F.col("tree").alias("t"), F.col("message").alias("m"), "above")
+    for level in reversed(range(len(steps))):
+        up = steps[level].select(F.col("tree").alias("t"), F.col("message").alias("m"), "above")
         higher = path.join(up, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m"))).select(
             "tree", "leaf", (F.col("position") - (1 << level)).alias("position"), F.col("above").alias("message"))
-        path = staged(path.unionByName(higher), "chat_paths")
+        path = path.unionByName(staged(higher, "chat_paths"))
     return path
 
 
