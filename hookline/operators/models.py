@@ -32,6 +32,7 @@ from hookline.schema import MODEL_ORDER
 
 SEED = 42
 ROWS_PER_PARTITION = 200_000
+SVM_TOLERANCE = 1e-3
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
 
 
@@ -106,7 +107,7 @@ def learner(name: str, n_features: int, n_rows: int, params: dict | None = None)
         return MultilayerPerceptronClassifier(layers=[n_features, 128, 64, 2], maxIter=500, seed=SEED)
     if name == "boosted_trees":
         return GBTClassifier(maxIter=p.get("maxIter", 100), maxDepth=p.get("maxDepth", 6),
-                             stepSize=p.get("stepSize", 0.3), seed=SEED)
+                             stepSize=p.get("stepSize", 0.3), seed=SEED, checkpointInterval=50)
     raise ValueError(f"no learner named {name}")
 
 
@@ -123,7 +124,7 @@ def _svm_pipeline(train: DataFrame, features: list[str], kernel: str = "rbf", c:
         gamma = 1.0 / (d * var) if var > 0 else 1.0
         stages.append(RandomFourierFeatures.draw(d, gamma, inputCol="features", outputCol="rff"))
         col = "rff"
-    svc = LinearSVC(featuresCol=col, regParam=1.0 / (c * max(n, 1)), maxIter=100, standardization=False)
+    svc = LinearSVC(featuresCol=col, regParam=1.0 / (c * max(n, 1)), maxIter=100, standardization=False, tol=SVM_TOLERANCE)
     prep = PipelineModel(stages=stages)
     base = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     if not calibrate:

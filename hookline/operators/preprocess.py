@@ -2,9 +2,9 @@
 
 Each fitted step is an ML ``Estimator``/``Model`` pair whose fitted values are
 Params, so a whole preprocessing chain saves and reloads inside a
-``PipelineModel``.  A fit is one aggregate over the training rows (exact,
-interpolating ``percentile`` by default; ``percentile_approx`` on request)
-and brings one row to the driver; transforms are narrow projections.
+``PipelineModel``.  A fit selects exact, interpolated quantiles of the training
+rows (``percentile_approx`` on request) and brings a few numbers per column to
+the driver; transforms are narrow projections.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hookline.operators.distribution import exact_quantiles
 from hookline.schema import FEATURES, RETRIEVAL, WHOIS_DAYS
 
 LEAKAGE_THRESHOLD = 0.3
@@ -27,10 +28,11 @@ def sentinel_to_null(df: DataFrame, cols: list[str] = WHOIS_DAYS, sentinel: int
                        if c in cols else F.col(c) for c in df.columns])
 
 
-def _quantile(col: str, q, exact: bool, accuracy: int = 10000) -> Column:
+def _quantiles(df: DataFrame, cols: list[str], fractions: list[float], exact: bool) -> dict[str, list[float] | None]:
     if exact:
-        return F.percentile(F.col(col).cast("double"), q)
-    return F.percentile_approx(F.col(col).cast("double"), q, accuracy)
+        return exact_quantiles(df, cols, fractions)
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), fractions, 10000).alias(c) for c in cols]).first()
+    return {c: row[c] for c in cols}
 
 
 class _Fitted(Params):
@@ -50,9 +52,8 @@ class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
         cols = self.getInputCols()
-        exact = self.getOrDefault(self.exact)
-        row = df.agg(*[_quantile(c, 0.5, exact).alias(c) for c in cols]).first()
-        medians = [float(row[c]) if row[c] is not None else 0.0 for c in cols]
+        found = _quantiles(df, cols, [0.5], self.getOrDefault(self.exact))
+        medians = [float(found[c][0]) if found[c] else 0.0 for c in cols]
         return MedianImputerModel(inputCols=cols, values=medians)
 
 
@@ -90,12 +91,11 @@ class OutlierCapper(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
     def _fit(self, df: DataFrame) -> "OutlierCapperModel":
         cols = self.getInputCols()
-        exact = self.getOrDefault(self.exact)
         k = self.getOrDefault(self.factor)
-        row = df.agg(*[_quantile(c, [0.25, 0.75], exact).alias(c) for c in cols]).first()
+        found = _quantiles(df, cols, [0.25, 0.75], self.getOrDefault(self.exact))
         values, present = [], []
         for c in cols:
-            q1, q3 = (row[c] or [None, None]) if row[c] is not None else (None, None)
+            q1, q3 = found[c] or (None, None)
             if q1 is None:
                 values += [0.0, 0.0]
                 present.append(0)

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.operators import corpus, metrics, preprocess, sampling
-from hookline.operators.features import extract_features
+from hookline.operators.features import extract_features, fetch_features
 from hookline.operators.knn import KnnModel
 from hookline.operators.models import fit_model, score
 from hookline.plans import jobs
 from hookline.functions.text import strip_ws
+from hookline.functions.urls import MAX_SCORABLE_LENGTH, normalize_url
 from hookline.schema import FEATURE_NAMES, FLOAT_FEATURES, MODEL_ORDER, RETRIEVAL
 from hookline.session import checkpoint_root, fresh_dir, path_exists, staged
 from hookline.sources import sinks
@@ -31,7 +32,7 @@ from hookline.sources.tables import PROJECT_TABLES, read_table, table_path
 log = logging.getLogger("hookline")
 
 
-def _enrich(spark: SparkSession, root: str, rows: DataFrame, crawl: DataFrame | None = None) -> DataFrame:
+def enrich(spark: SparkSession, root: str, rows: DataFrame, crawl: DataFrame | None = None) -> DataFrame:
     return extract_features(rows, jobs.rules_of(spark, root), read_table(spark, root, "whois_records"),
                             read_table(spark, root, "dns_records"), read_table(spark, root, "fetch_results"),
                             jobs.AS_OF, crawl_features=crawl)
@@ -43,13 +44,12 @@ def crawl_features(spark: SparkSession, root: str, store: str) -> DataFrame:
     Scoring jobs (and every stream micro-batch) join these small rows
     instead of parsing the crawl again.
     """
-    path = f"{store}/crawl_features"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        from hookline.operators.features import fetch_features
-        if not path_exists(spark, path):
-            ff = fetch_features(read_table(spark, root, "fetch_results"), jobs.rules_of(spark, root))
-            sinks.write_table(ff, path)
-    return spark.read.parquet(path)
+    folder = f"{store}/crawl_features"
+    done = _finished(spark, f"{folder}/*/_SUCCESS")
+    if not done:  # a write that broke off has no marker and is left alone
+        done = [f"{folder}/{uuid.uuid4().hex}"]
+        sinks.write_table(fetch_features(read_table(spark, root, "fetch_results"), jobs.rules_of(spark, root)), done[0])
+    return spark.read.parquet(done[0])
 
 
 # ---- corpus -------------------------------------------------------------------
@@ -89,7 +89,7 @@ def build_feature_dataset(spark: SparkSession, root: str, num_urls: int = 5000)
     """Labelled URLs, deduplicated, sampled per class and enriched to 30 features; written as Parquet."""
     rows = corpus.dedup_urls(jobs.read_labelled_urls(spark, root), "load")
     rows = sampling.sample_per_class(rows, num_urls)
-    features = _enrich(spark, root, rows)
+    features = enrich(spark, root, rows)
     failures = features.filter("extract_error").count()
     log.info("feature extraction failures: %d", failures)
     path = sinks.write_table(features, fresh_dir(spark, "feature_dataset") + "/features")
@@ -109,9 +109,9 @@ def build_url_only_dataset(spark: SparkSession, root: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """URL, 30 features and label of the whole deduplicated corpus and of the holdout, as Parquet."""
     rows = corpus.dedup_urls(jobs.read_labelled_urls(spark, root), "load")
-    corpus_features = _enrich(spark, root, rows).withColumn("source", F.lit("corpus"))
+    corpus_features = enrich(spark, root, rows).withColumn("source", F.lit("corpus"))
     holdout = build_external_holdout_rows(spark, root)
-    holdout_features = _enrich(spark, root, holdout.select(F.col("entry_id").alias("row_id"), "url", "label")) \
+    holdout_features = enrich(spark, root, holdout.select(F.col("entry_id").alias("row_id"), "url", "label")) \
         .withColumn("source", F.lit("holdout"))
     both = corpus_features.unionByName(holdout_features).drop("extract_error")
     path = sinks.write_table(both, fresh_dir(spark, "feature_table") + "/features", ["source"])
@@ -152,6 +152,24 @@ def preprocess_features(spark: SparkSession, root: str, features: DataFrame, ski
     return scaled, prep, leakage, capped
 
 
+def prepare_training_rows(spark: SparkSession, root: str, features: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    """Distinct, balanced and scaled training rows, and the pipeline that prepares any other rows alike.
+
+    Everything is fitted on ``features``, and only they lose rows.
+    """
+    aligned = preprocess.FeatureAligner(keep=["row_id", "url"]).transform(features)
+    rows = preprocess.dedup_feature_rows(corpus.dedup_urls(aligned, "preprocess"), FEATURE_NAMES, FLOAT_FEATURES)
+    rows = preprocess.sentinel_to_null(staged(rows, "distinct_training_rows"))
+    imputer = preprocess.MedianImputer(FEATURE_NAMES).fit(rows)
+    imputed = imputer.transform(rows)
+    capper = preprocess.OutlierCapper(FEATURE_NAMES).fit(imputed)
+    balanced = sampling.balance_classes(capper.transform(imputed))
+    scaler = preprocess.PopulationScaler(FEATURE_NAMES).fit(balanced)
+    medians = imputer.medians()
+    aligner = preprocess.FeatureAligner(mode="score", values=[medians[c] for c in FEATURE_NAMES], keep=["row_id"])
+    return scaler.transform(balanced), PipelineModel(stages=[aligner, preprocess.SentinelToNull(), imputer, capper, scaler])
+
+
 def preprocess_splits(spark: SparkSession, root: str) -> DataFrame:
     """Train/val/test splits written to a split store, with the leakage report as JSON."""
     features = build_feature_dataset(spark, root)
@@ -177,12 +195,10 @@ def model_store_dir(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/hookline/model_store/{key}"
 
 
-def _complete_stores(spark: SparkSession, base: str) -> list[str]:
-    """Finished training runs under ``base`` (each ends by writing its marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/attempt-*/_COMPLETE")
-    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that hold the marker file which a writer leaves last, in order."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker) or []
     return sorted(str(st.getPath().getParent().toString()) for st in found)
 
 
@@ -194,7 +210,7 @@ def train_all(spark: SparkSession, root: str) -> str:
     complete store is reused; the ``_SUCCESS`` marker is written last.
     """
     base = model_store_dir(spark, root)
-    done = _complete_stores(spark, base)
+    done = _finished(spark, f"{base}/attempt-*/_COMPLETE")
     if done:
         return done[0]
     store = f"{base}/attempt-{uuid.uuid4().hex}"
@@ -314,7 +330,7 @@ def build_external_holdout_rows(spark: SparkSession, root: str, n: int = 2000, s
 def build_external_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The holdout rows; their 30 features are extracted and written as a table."""
     rows = build_external_holdout_rows(spark, root)
-    feats = _enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"))
+    feats = enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"))
     sinks.write_table(feats, fresh_dir(spark, "external_holdout") + "/features")
     return rows
 
@@ -324,7 +340,7 @@ def evaluate_external_holdout(spark: SparkSession, root: str) -> DataFrame:
     store = train_all(spark, root)
     name = champion_name(spark, store)
     rows = build_external_holdout_rows(spark, root)
-    feats = _enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"),
+    feats = enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"),
                     crawl_features(spark, root, store))
     prep = PipelineModel.load(f"{store}/preprocessing")
     prepared = prep.transform(feats.drop("url", "extract_error"))
@@ -339,24 +355,29 @@ def evaluate_external_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- scoring ----------------------------------------------------------------------
 
-def score_requests(spark: SparkSession, root: str, requests: DataFrame, store: str | None = None,
-                   name: str | None = None) -> DataFrame:
-    """Verdicts for request rows (request_id, url, ...): reject, normalize, enrich, preprocess, score.
+def prepare_requests(spark: SparkSession, root: str, requests: DataFrame, store: str) -> DataFrame:
+    """The requests that can be scored, with normalized URLs and all prepared features.
 
-    Works on batch and streaming DataFrames alike: every lookup table is on
-    the static side of its join and scoring is a per-row transform.
+    Other columns are kept as ``__keep_<name>``. Works on batch and streaming DataFrames alike: every
+    lookup table is on the static side of its join.
     """
-    from hookline.functions.urls import MAX_SCORABLE_LENGTH, normalize_url
-    store = store or train_all(spark, root)
-    name = name or champion_name(spark, store)
     u = normalize_url(F.col("url"))
     accepted = requests.filter(F.col("url").isNotNull() & (F.length(u) <= MAX_SCORABLE_LENGTH)) \
         .withColumn("url", u)
     keep = [c for c in accepted.columns]
-    feats = _enrich(spark, root, accepted, crawl_features(spark, root, store))
+    feats = enrich(spark, root, accepted, crawl_features(spark, root, store))
     prep = PipelineModel.load(f"{store}/preprocessing")
     prep.stages[0]._set(keep=[f"__keep_{c}" for c in keep])
-    prepared = prep.transform(feats.select(*FEATURE_NAMES, *[F.col(c).alias(f"__keep_{c}") for c in keep]))
+    return prep.transform(feats.select(*FEATURE_NAMES, *[F.col(c).alias(f"__keep_{c}") for c in keep]))
+
+
+def score_requests(spark: SparkSession, root: str, requests: DataFrame, store: str | None = None,
+                   name: str | None = None) -> DataFrame:
+    """Verdicts for request rows (request_id, url, ...): reject, normalize, enrich, preprocess, score."""
+    store = store or train_all(spark, root)
+    name = name or champion_name(spark, store)
+    prepared = prepare_requests(spark, root, requests, store)
+    keep = requests.columns
     scored = score_with(spark, store, name, prepared, keep=tuple(f"__keep_{c}" for c in keep))
     p = F.col("probability")
     return scored.select(*[F.col(f"__keep_{c}").alias(c) for c in keep],

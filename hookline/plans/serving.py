@@ -37,7 +37,8 @@ def stream_request_dedup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(scans.REQUEST_SCHEMA).parquet(f"{d}/table")
 
 
-def _scan_log(spark: SparkSession, root: str) -> str:
+def scan_log(spark: SparkSession, root: str) -> str:
+    """Score all scan requests as a stream and return the folder of the log."""
     d = fresh_dir(spark, "scan_log")
     scans.run_scan_log(spark, table_path(root, "scan_requests"), f"{d}/log", f"{d}/checkpoint",
                        _scorer(spark, root))
@@ -46,12 +47,12 @@ def _scan_log(spark: SparkSession, root: str) -> str:
 
 def stream_scan_log(spark: SparkSession, root: str) -> DataFrame:
     """Accepted scans scored as they stream in, appended to a checkpointed log."""
-    return scans.read_scan_log(spark, _scan_log(spark, root))
+    return scans.read_scan_log(spark, scan_log(spark, root))
 
 
 def stream_scan_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running totals over the scan log, kept as streaming state."""
-    log = _scan_log(spark, root)
+    log = scan_log(spark, root)
     d = fresh_dir(spark, "scan_totals")
     scans.run_aggregate(spark, log, scans.scan_totals, f"{d}/snapshot", f"{d}/checkpoint")
     snap = spark.read.parquet(f"{d}/snapshot")
@@ -60,7 +61,7 @@ def stream_scan_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """Phishing and legitimate scans per UTC day, as a running aggregate."""
-    log = _scan_log(spark, root)
+    log = scan_log(spark, root)
     d = fresh_dir(spark, "daily_trend")
     scans.run_aggregate(spark, log, scans.daily_trend, f"{d}/snapshot", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/snapshot").orderBy("day")
@@ -68,7 +69,7 @@ def stream_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_channel_risk(spark: SparkSession, root: str) -> DataFrame:
     """Phishing share and mean risk per scan channel and day, to spot a channel that attracts attacks."""
-    return scans.channel_risk(scans.read_scan_log(spark, _scan_log(spark, root)), read_table(spark, root, "scan_requests"))
+    return scans.channel_risk(scans.read_scan_log(spark, scan_log(spark, root)), read_table(spark, root, "scan_requests"))
 
 
 def stream_daily_requests_watermarked(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +81,9 @@ def stream_daily_requests_watermarked(spark: SparkSession, root: str) -> DataFra
 
 def recent_history(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
     """The newest scans of the log, newest first."""
-    return scans.recent_history(scans.read_scan_log(spark, _scan_log(spark, root)), limit)
+    return scans.recent_history(scans.read_scan_log(spark, scan_log(spark, root)), limit)
 
 
 def risk_bands(spark: SparkSession, root: str) -> DataFrame:
     """Every logged scan's risk band."""
-    return scans.risk_bands(scans.read_scan_log(spark, _scan_log(spark, root)))
+    return scans.risk_bands(scans.read_scan_log(spark, scan_log(spark, root)))

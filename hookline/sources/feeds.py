@@ -8,12 +8,19 @@ the whole feed.
 
 from __future__ import annotations
 
+import io
+import itertools
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.functions.text import strip_ws
 
 DEFAULT_LIMIT = 5000
+LINES_AT_ONCE = 10_000
 VERIFIED_FLAGS = ("yes", "true")
 
 
@@ -112,40 +119,34 @@ WHERE domain IS NOT NULL AND {d} <> ''"""
 READ_URL_LIST_SQL = "SELECT row_id, url, 1 AS label FROM url_feed WHERE feed = 'list' AND url IS NOT NULL"
 
 
-def _unzip_lines(batches):
-    import io
-    import zipfile
-
-    import pandas as pd
+def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number the lines of each archive's first member, and hand them on while it is still being read."""
     for pdf in batches:
-        out_path, out_no, out_line = [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 names = archive.namelist()
                 if not names:
                     continue
-                text = archive.read(names[0]).decode("utf-8", errors="replace")
-            for number, line in enumerate(text.splitlines(), start=1):
-                out_path.append(path)
-                out_no.append(number)
-                out_line.append(line)
-        yield pd.DataFrame({"path": out_path, "line_no": out_no, "line": out_line})
+                with archive.open(names[0]) as member:
+                    lines = enumerate(member, start=1)
+                    while part := list(itertools.islice(lines, LINES_AT_ONCE)):
+                        yield pd.DataFrame({"path": path, "line_no": [n for n, _ in part], "line": [
+                            line.decode("utf-8", errors="replace").rstrip("\r\n") for _, line in part]})
 
 
-def read_ranked_zip(spark: SparkSession, path: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The first member of each zip archive: headerless ``rank,domain`` lines.
+def read_ranked_zip(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """Domain lists in zip archives as https URLs with label 0, one per ``rank,domain`` line.
 
-    Of the first ``limit`` lines of each archive, those with at least two
-    fields give https URLs with label 0.  Each archive is expanded in its own task.
+    Only the first member of an archive is read, as a stream. ``limit`` keeps the first lines of each
+    archive. A blank domain gives a bare ``https://``; a line without a comma is left out.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     lines = files.mapInPandas(_unzip_lines, "path string, line_no long, line string")
-    first = lines.filter(F.col("line_no") <= limit)
+    if limit is not None:
+        lines = lines.filter(F.col("line_no") <= limit)
     parts = F.split(F.col("line"), ",")
-    domain = strip_ws(F.try_element_at(parts, F.lit(2)))
-    return (first.filter((F.size(parts) >= 2) & (domain != ""))
-            .select(F.col("line_no").alias("rank"), F.concat(F.lit("https://"), domain).alias("url"),
-                    F.lit(0).alias("label")))
+    return lines.filter(F.size(parts) >= 2).select(
+        strip_ws(parts[0]).try_cast("long").alias("rank"), F.concat(F.lit("https://"), strip_ws(parts[1])).alias("url"), F.lit(0).alias("label"))
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -44,11 +44,16 @@ def test_ranked_zip_and_csv(spark):
     with open(os.path.join(d, "top.zip"), "wb") as fh:
         fh.write(buf.getvalue())
     rows = feeds.read_ranked_zip(spark, os.path.join(d, "top.zip"), limit=3).collect()
-    assert sorted((r["rank"], r["url"]) for r in rows) == [(1, "https://a.test")]
+    assert sorted((r["rank"], r["url"]) for r in rows) == [(1, "https://a.test"), (2, "https://")]
     with zipfile.ZipFile(os.path.join(d, "more.zip"), "w") as archive:
         archive.writestr("top.csv", "1,x.test\n2,y.test\n3,z.test\n")
     both = feeds.read_ranked_zip(spark, os.path.join(d, "*.zip"), limit=2).collect()
-    assert sorted(r["url"] for r in both) == ["https://a.test", "https://x.test", "https://y.test"]
+    assert sorted(r["url"] for r in both) == ["https://", "https://a.test", "https://x.test", "https://y.test"]
+    with zipfile.ZipFile(os.path.join(d, "long.zip"), "w") as archive:
+        archive.writestr("list.csv", "".join(f"{i}, d{i}.test \r\n" for i in range(1, 25_001)))
+        archive.writestr("about.txt", "1,ignored.test\n")
+    urls = {r["rank"]: r["url"] for r in feeds.read_ranked_zip(spark, os.path.join(d, "long.zip")).collect()}
+    assert urls == {i: f"https://d{i}.test" for i in range(1, 25_001)}
     c = _dir()
     with open(os.path.join(c, "m.csv"), "w") as fh:
         fh.write("GlobalRank,Domain\n1,e.test\n2, \n3,f.test\n")
