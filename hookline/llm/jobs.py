@@ -103,8 +103,8 @@ def line_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Score every document under a language model that saw six sevenths of them."""
     docs = _read(spark, root, "documents")
-    tree, words = suffix_model.fit_suffix_tree(docs.filter(~held_out(7, 2)))
-    scored = suffix_model.score_texts(docs, tree, words)
+    tree = suffix_model.fit_suffix_tree(docs.filter(~held_out(7, 2)))
+    scored = suffix_model.score_texts(docs, tree)
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
 

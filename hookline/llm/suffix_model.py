@@ -9,8 +9,12 @@ Every sequence of words has one gain: what it adds to the score of a text wherev
 As the end of a context and its next word, it replaces the chance under the shorter context;
 as a state, it leaves a part of the next word's chance to the shorter context. A text's score is
 thus a sum over its sequences. The tree grows with the corpus, so counts and gains are written
-tables. Sequences that make up a fixed share of the corpus are few by definition and go
-to every task; all others are looked up in a join, where no key can be hot.
+tables. The most frequent ones, a fixed number, go to every task; all others are looked up
+in a join, where no key can be hot.
+
+A next word counts after a context from its second occurrence on. What a context saw only once
+is left to its shorter suffix, together with what it never saw, so chances still sum to one.
+Most sequences of a corpus occur once: they cross the network packed, and are never written.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +34,20 @@ from hookline.llm.wordhash import Words, hash_words, mix, text_slices
 from hookline.session import staged
 
 END = np.uint64(0x5E4D)
-# Sequences of at least this share of the corpus are common: at most a million of each length can exist.
-COMMON_SHARE = 2.0 ** -20
+# The most frequent words and gains that every task gets, 16 bytes each.
+SENT_WORDS = 2_000_000
+SENT_GAINS = 4_000_000
 # A context needs this many occurrences to become a state, whatever the size of the corpus.
 MIN_CONTEXT_COUNT = 16
+MIN_NEXT_COUNT = 2
 MAX_CONTEXT_WORDS = 2
 MIN_DIVERGENCE = 0.02
 SMOOTHING = 20.0
 KEPT_COUNTS = 2_000_000
-# Tasks get a set of keys to skip needless lookups only if it has at most so many.
+# Tasks get the set of contexts, to skip needless sequences, only if it has at most so many.
 SENT_KEYS = 2_000_000
+# Counted sequences in one group that merges them, about.
+GROUP_SEQUENCES = 2_000_000
 
 
 @dataclass
@@ -63,9 +72,9 @@ class Table:
 
 @dataclass
 class SuffixTree:
-    """Common words with counts, common sequences with gains, and the table of all other gains.
+    """The most frequent words with counts and sequences with gains, and the tables of all others.
 
-    ``states`` holds the keys of all states, or None if they are too many to send to tasks.
+    ``rare_words`` and ``rare_gains`` are None if there are no others.
     """
 
     common: Table
@@ -73,8 +82,8 @@ class SuffixTree:
     distinct: int
     max_context: int
     frequent: Table
-    states: Table | None
-    gains: DataFrame
+    rare_words: DataFrame | None
+    rare_gains: DataFrame | None
 
 
 def _tokens(column: pa.Array) -> Words:
@@ -83,14 +92,23 @@ def _tokens(column: pa.Array) -> Words:
     return Words(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
 
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The key of each sequence with one more word at its end."""
+    return mix(keys * np.uint64(31) + words)
+
+
 def _sequences(tokens: Words, length: int) -> np.ndarray:
     """For each token, the key of the ``length`` tokens that end with it, or 0 if its text has fewer before."""
+    count = len(tokens.hashes)
     if length == 1:
         return tokens.hashes
-    keys = np.full(len(tokens.hashes), length, np.uint64)
-    for back in range(length - 1, -1, -1):
-        keys[back:] = mix(keys[back:] * np.uint64(31) + tokens.hashes[:len(keys) - back])
-    place = np.arange(len(keys)) - np.repeat(tokens.first[:-1], np.diff(tokens.first))
+    keys = np.zeros(count, np.uint64)
+    if count >= length:
+        found = tokens.hashes[:count - length + 1]
+        for step in range(1, length):
+            found = _longer(found, tokens.hashes[step:count - length + 1 + step])
+        keys[length - 1:] = found
+    place = np.arange(count) - np.repeat(tokens.first[:-1], np.diff(tokens.first))
     keys[place < length - 1] = 0
     return keys
 
@@ -137,70 +155,131 @@ def _key_set(keys: DataFrame) -> Table | None:
     return Table.of(found, np.zeros(len(found), bool))
 
 
+def _most_frequent(counts: DataFrame, value: str, limit: int) -> tuple[Table, DataFrame | None]:
+    """The ``value`` of about the ``limit`` most frequent keys as a table for tasks, and all other rows."""
+    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, taken = 0, 0
+    for row in sizes:
+        taken += row["count"]
+        if taken > limit:
+            least = row["n"] + 1
+            break
+    keys, values = _collect(counts.filter(F.col("n") >= least), ["key", value])
+    return Table.of(keys.view(np.uint64), values.astype(float)), counts.filter(F.col("n") < least) if least else None
+
+
 def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
-                    min_divergence: float = MIN_DIVERGENCE) -> tuple[SuffixTree, DataFrame]:
-    """Count ``training(text)`` and grow the tree; also returns the counts of all words.
+                    min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
+    """Count ``training(text)`` and grow the tree.
 
     Null and empty texts count as one end. An empty table gives a tree that knows no word.
     """
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter(["word"])
+        counter = _Counter(["key"])
         for batch in text_slices(batches):
             yield from counter.add(_tokens(batch.column("text")).hashes)
         yield from counter.flush()
 
     texts = training.select("text")
-    words = staged(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    words = staged(texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    keys, counts = _collect(words.filter(F.col("n") >= total * COMMON_SHARE), ["word", "n"])
-    common = Table.of(keys.view(np.uint64), counts.astype(float))
+    common, rare_words = _most_frequent(words, "n", SENT_WORDS)
 
-    level = words.select(F.col("word").alias("key"), "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("chance"))
-    states = words.select(F.col("word").alias("key"), "n", F.lit(0.0).alias("gain")).limit(0)
-    gains = states
+    level = words.select("key", "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("chance"))
+    gains = words.select("key", "n", F.lit(0.0).alias("gain")).limit(0)
     for length in range(1, max_context + 1):
-        level, found = _grow(texts, level, length, min_divergence)
-        gains = gains.unionByName(level.filter("gain != 0").select("key", "n", "gain")).unionByName(found)
-        states = states.unionByName(found)
+        level, states = _grow(texts, level, length, total, min_divergence)
+        gains = gains.unionByName(level.filter("gain != 0").select("key", "n", "gain")).unionByName(states)
     # A sequence can be both a state and the end of a shorter one; then it has two gains.
-    frequent = gains.filter(F.col("n") >= total * COMMON_SHARE).groupBy("key").agg(F.sum("gain").alias("gain"))
-    keys, values = _collect(frequent, ["key", "gain"])
-    rare = gains.filter(F.col("n") < total * COMMON_SHARE).select("key", "gain")
-    return SuffixTree(common, total, distinct, max_context, Table.of(keys.view(np.uint64), values),
-                      _key_set(states.select("key")), rare), words
+    gains = staged(gains.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")), "suffix_gains")
+    frequent, rare_gains = _most_frequent(gains, "gain", SENT_GAINS)
+    return SuffixTree(common, total, distinct, max_context, frequent, rare_words, rare_gains)
+
+
+_PACKED = "part int, contexts array<long>, tails array<long>, sizes array<int>, words array<long>, counts array<int>"
+
+
+def _pack(part: np.ndarray, context: np.ndarray, tail: np.ndarray, word: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each part: its contexts once each, with the words that follow them."""
+    order = np.lexsort((context, part))
+    part, context, tail, word, count = (c[order] for c in (part, context, tail, word, count))
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        first = np.flatnonzero(np.append(True, context[begin + 1:end] != context[begin:end - 1]))
+        columns = [context[begin:end][first].view(np.int64), tail[begin:end][first].view(np.int64),
+                   np.diff(first, append=end - begin).astype(np.int32), word[begin:end].view(np.int64), count[begin:end].astype(np.int32)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part[begin]], pa.int32()), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
+            ["part", "contexts", "tails", "sizes", "words", "counts"])
+
+
+def _merge(rows: pa.Table) -> pa.Table:
+    """Add the counts of one part's sequences, and leave out those that occurred too rarely."""
+    contexts, tails, sizes, words, counts = (
+        rows[c].combine_chunks().flatten().to_numpy() for c in ("contexts", "tails", "sizes", "words", "counts"))
+    context, tail = np.repeat(contexts, sizes).view(np.uint64), np.repeat(tails, sizes).view(np.uint64)
+    word = words.view(np.uint64)
+    keys, first, place = np.unique(_longer(context, word), return_index=True, return_inverse=True)
+    sums = np.bincount(place, counts).astype(np.int64)
+    kept = sums >= MIN_NEXT_COUNT
+    keys, first, sums = keys[kept], first[kept], sums[kept]
+    # The same word after the context without its first word; a single word has no shorter context.
+    shorter = np.where(tail[first] == 0, word[first], _longer(tail[first], word[first]))
+    return pa.table({"key": keys.view(np.int64), "context": context[first].view(np.int64), "shorter": shorter.view(np.int64), "n": sums})
+
+
+def _count_next(texts: DataFrame, contexts: DataFrame, length: int, total: int) -> DataFrame:
+    """How often each word follows each of ``contexts(context, size)``, which have ``length`` words."""
+    parts = max(8, -(-total // GROUP_SEQUENCES))
+    # A context with a large share of the corpus is dealt to several parts.
+    wide, sizes = _collect(contexts.filter(F.col("size") * 4 * parts >= total), ["context", "size"])
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (_key_set(contexts.select("context")), Table.of(wide.view(np.uint64), np.minimum(parts, 1 + sizes * 4 * parts // max(1, total)))))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, spread = shared.value
+        counter = _Counter(["key", "context", "tail", "word"])
+
+        def packed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in found:
+                _, context, tail, word = (batch.column(i).to_numpy().view(np.uint64) for i in range(4))
+                has, width = spread.find(context)
+                step = mix(word) % np.where(has, width, 1).astype(np.uint64)
+                yield from _pack(((mix(context) % np.uint64(parts) + step) % np.uint64(parts)).astype(np.int64), context, tail, word,
+                                 batch.column(4).to_numpy())
+
+        for batch in text_slices(batches):
+            tokens = _tokens(batch.column("text"))
+            keys, past = _sequences(tokens, length + 1), _before(_sequences(tokens, length))
+            tail = _before(_sequences(tokens, length - 1)) if length > 1 else np.zeros(len(past), np.uint64)
+            pick = np.flatnonzero((keys != 0) & (True if often is None else often.find(past)[0]))
+            yield from packed(counter.add(keys[pick], past[pick], tail[pick], tokens.hashes[pick]))
+        yield from packed(counter.flush())
 
+    return texts.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(_merge, "key long, context long, shorter long, n long")
 
-def _grow(texts: DataFrame, level: DataFrame, length: int, min_divergence: float) -> tuple[DataFrame, DataFrame]:
-    """Count every word after the contexts of ``length`` words, and keep the contexts that diverge.
+
+def _grow(texts: DataFrame, level: DataFrame, length: int, total: int, min_divergence: float) -> tuple[DataFrame, DataFrame]:
+    """Count the words after the contexts of ``length`` words, and keep the contexts that diverge.
 
     ``level`` has the ``key``, ``n`` and log10 ``chance`` of sequences of ``length`` words.
     Returns the same, with ``gain``, for sequences one word longer, and the states with theirs.
     """
     contexts = staged(level.filter(F.col("n") >= MIN_CONTEXT_COUNT).select(
         F.col("key").alias("context"), F.col("n").alias("size")), "suffix_contexts")
-    shared = texts.sparkSession.sparkContext.broadcast(_key_set(contexts.select("context")))
-
-    def count_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = shared.value
-        counter = _Counter(["key", "context", "shorter"])
-        for batch in text_slices(batches):
-            tokens = _tokens(batch.column("text"))
-            keys, shorter = _sequences(tokens, length + 1), _sequences(tokens, length)
-            past = _before(shorter)
-            pick = np.flatnonzero((keys != 0) & (True if often is None else often.find(past)[0]))
-            yield from counter.add(keys[pick], past[pick], shorter[pick])
-        yield from counter.flush()
-
-    counted = (texts.mapInArrow(count_next, "key long, context long, shorter long, n long")
-               .groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).join(small_side(contexts), "context"))
+    counted = staged(_count_next(texts, contexts, length, total).join(small_side(contexts), "context"), "suffix_counts")
+    # What a context's kept counts leave goes to the shorter suffix.
+    opened = staged(counted.groupBy("context", "size").agg(F.sum("n").alias("kept")).select(
+        "context", ((F.col("size") - F.col("kept") + SMOOTHING) / (F.col("size") + SMOOTHING)).alias("open")), "suffix_rests")
     below = level.select(F.col("key").alias("shorter"), F.col("chance").alias("below"))
-    # What a context's own counts leave goes to the shorter suffix.
-    own = F.log10((F.col("n") + SMOOTHING * F.pow(F.lit(10.0), "below")) / (F.col("size") + SMOOTHING))
-    rows = staged(counted.join(below, "shorter").drop("shorter"), "suffix_counts").withColumn("own", own)
-    divergence = F.sum(F.col("n") / F.col("size") * (F.col("own") - F.col("below"))) * math.log(10)
-    states = staged(rows.groupBy("context", "size").agg(divergence.alias("divergence"))
+    own = F.log10(F.col("n") / (F.col("size") + SMOOTHING) + F.col("open") * F.pow(F.lit(10.0), "below"))
+    rows = staged(counted.join(small_side(opened), "context").join(below, "shorter").select(
+        "key", "context", "n", "size", "open", "below", own.alias("own")), "suffix_chances")
+    kept, shared = F.pow(F.lit(10.0), "own"), F.pow(F.lit(10.0), "below")
+    divergence = math.log(10) * F.sum(kept * (F.col("own") - F.col("below"))) + F.col("open") * F.log("open") * (1 - F.sum(shared))
+    states = staged(rows.groupBy("context", "size", "open").agg(divergence.alias("divergence"))
                     .filter(F.col("divergence") >= min_divergence)
-                    .select("context", F.log10(SMOOTHING / (F.col("size") + SMOOTHING)).alias("rest"), "size"), "suffix_states")
+                    .select("context", F.log10("open").alias("rest"), "size"), "suffix_states")
     is_state = F.col("rest").isNotNull()
     longer = rows.join(small_side(states.select("context", "rest")), "context", "left").select(
         "key", "n", F.when(is_state, F.col("own")).otherwise(F.col("below")).alias("chance"),
@@ -208,39 +287,35 @@ def _grow(texts: DataFrame, level: DataFrame, length: int, min_divergence: float
     return longer, states.select(F.col("context").alias("key"), F.col("size").alias("n"), F.col("rest").alias("gain"))
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, words: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Score every text of ``docs``: columns ``keep``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the log10 probability of the whole text and its end under the tree,
     ``base_score`` the one under single word counts. A null text is empty: only its end counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.common, tree.frequent, tree.states))
+    shared = docs.sparkSession.sparkContext.broadcast((tree.common, tree.frequent))
     size, longest = tree.total + tree.distinct + 1, tree.max_context + 1
+    more_words, more_gains = tree.rare_words is not None, tree.rare_gains is not None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, frequent, states = shared.value
+        common, frequent = shared.value
         for batch in text_slices(batches):
             tokens = _tokens(batch.column("text"))
             found, count = common.find(tokens.hashes)
             base = np.log10((np.where(found, count, 0) + 1) / size)
-            has, gain = frequent.find(tokens.hashes)
-            full = base + np.where(has, gain, 0)
-            places, sent = [np.flatnonzero(~found)], [tokens.hashes[~found]]
-            past = tokens.hashes
-            for length in range(2, longest + 1):
+            full, places, sent = base.copy(), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for length in range(1, longest + 1):
                 keys = _sequences(tokens, length)
                 has, gain = frequent.find(keys)
                 full += np.where(has, gain, 0)
-                # Only states and what follows them have gains.
-                may = True if states is None else states.find(keys)[0] | states.find(_before(past))[0]
-                open_keys = np.flatnonzero(~has & (keys != 0) & may)
-                places.append(open_keys)
-                sent.append(keys[open_keys])
-                past = keys
+                ask = more_gains & ~has & (keys != 0)
+                if length == 1:
+                    ask |= more_words & ~found
+                places.append(np.flatnonzero(ask))
+                sent.append(keys[ask])
             place, keys = np.concatenate(places), np.concatenate(sent)
             order = np.argsort(place, kind="stable")
-            ends = np.searchsorted(place[order], tokens.first)
-            starts = tokens.first[:-1]
+            ends, starts = np.searchsorted(place[order], tokens.first), tokens.first[:-1]
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(c) for c in keep], pa.array(np.diff(tokens.first), pa.int64()),
                 pa.array(np.add.reduceat(found, starts, dtype=np.int64)), pa.array(np.add.reduceat(base, starts)),
@@ -251,17 +326,22 @@ def score_texts(docs: DataFrame, tree: SuffixTree, words: DataFrame, keep: tuple
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     rows = docs.select(*keep, "text").mapInArrow(
         score, kinds + "n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text_scores")
     # A rare word's own count adds to both scores, all other gains only to the tree's.
-    counted = F.log10(F.col("n") + 1.0)
-    known = (words.filter(F.col("n") < tree.total * COMMON_SHARE)
-             .select(F.col("word").alias("key"), F.lit(1).alias("seen"), counted.alias("base"), counted.alias("gain"))
-             .unionByName(tree.gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain")))
-    rare = (rows.select("row", F.explode("rare").alias("key")).join(known, "key")
-            .groupBy("row").agg(F.sum("seen").alias("seen"), F.sum("base").alias("base"), F.sum("gain").alias("gain")))
+    counted, known = F.log10(F.col("n") + 1.0), []
+    if more_words:
+        known.append(tree.rare_words.select("key", F.lit(1).alias("seen"), counted.alias("base"), counted.alias("gain")))
+    if more_gains:
+        known.append(tree.rare_gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain"))
+    if not known:
+        return rows.drop("rare")
+    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text_scores")
+    asked = rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    times = F.col("times")
+    rare = asked.join(reduce(DataFrame.unionByName, known), "key").groupBy("row").agg(
+        F.sum(F.col("seen") * times).alias("seen"), F.sum(F.col("base") * times).alias("base_gain"), F.sum(F.col("gain") * times).alias("gain"))
 
     def plus(name: str, extra: str) -> Column:
         return (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
 
-    return (rows.drop("rare").join(rare.withColumnRenamed("base", "base_gain"), "row", "left")
+    return (rows.drop("rare").join(rare, "row", "left")
             .select(*keep, "n_tokens", plus("n_known", "seen"), plus("base_score", "base_gain"), plus("score", "gain")))

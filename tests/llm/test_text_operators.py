@@ -155,11 +155,11 @@ def test_decoding_finds_the_best_labelling():
 def test_word_counts_and_probabilities(spark, rng):
     texts = ODD_TEXTS + [sentence(rng, 40) for _ in range(20)] + ["of the house of the garden"] * 40
     docs = table(spark, list(enumerate(texts)))
-    tree, words = suffix_model.fit_suffix_tree(docs.filter("doc_id % 3 != 0"))
+    tree = suffix_model.fit_suffix_tree(docs.filter("doc_id % 3 != 0"))
     tokens = [WORDS.findall((t or "").translate(LOWER)) + [None] for t in texts]
     counts = collections.Counter(w for i, t in enumerate(tokens) if i % 3 for w in t)
     total, distinct = sum(counts.values()), len(counts)
-    for row in suffix_model.score_texts(docs, tree, words).collect():
+    for row in suffix_model.score_texts(docs, tree).collect():
         own = tokens[row.doc_id]
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own)
         assert row.n_tokens == len(own) and row.n_known == sum(w in counts for w in own)
@@ -172,8 +172,8 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
     # Three million words, of which a phrase of two rare words is a tiny share.
     filler = spark.range(1000).select("id", F.repeat(F.lit("x "), 3000).alias("text"))
     phrase = spark.range(40).select("id", F.lit("left right").alias("text"))
-    tree, words = suffix_model.fit_suffix_tree(filler.union(phrase))
-    row = suffix_model.score_texts(table(spark, [(1, "left right"), (2, "right left")]), tree, words).filter("doc_id = 1").first()
+    tree = suffix_model.fit_suffix_tree(filler.union(phrase))
+    row = suffix_model.score_texts(table(spark, [(1, "left right"), (2, "right left")]), tree).filter("doc_id = 1").first()
     size = 3_000_000 + 1000 + 80 + 40 + 4 + 1
     base = {"left": 41 / size, "right": 41 / size, "end": 1041 / size}
 
@@ -188,14 +188,56 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
 
 def test_rare_words_are_predicted_by_common_contexts(spark):
     filler = spark.range(1000).select(F.repeat(F.lit("x y "), 1500).alias("text"))
-    tree, words = suffix_model.fit_suffix_tree(filler.union(spark.range(40).select(F.lit("x right").alias("text"))))
-    row = suffix_model.score_texts(table(spark, [(1, "x right")]), tree, words).first()
+    tree = suffix_model.fit_suffix_tree(filler.union(spark.range(40).select(F.lit("x right").alias("text"))))
+    row = suffix_model.score_texts(table(spark, [(1, "x right")]), tree).first()
     size, seen = 3_000_000 + 1000 + 120 + 4 + 1, 1_500_000 + 40
     right = (40 + 20 * 41 / size) / (seen + 20)
     end = (40 + 20 * (40 + 20 * 1041 / size) / 60) / 60
     assert math.isclose(row.score, math.log10((seen + 1) / size * right * end), rel_tol=1e-9)
 
 
+def score_by_hand(texts, training):
+    """Log10 chances of texts under contexts of up to two words, all kept whose next words diverge."""
+    tokens = {t: [*WORDS.findall(t.translate(LOWER)), None] for t in {*texts, *training}}
+    counts = collections.Counter(tuple(tokens[t][i:i + n]) for t in training for n in (1, 2, 3) for i in range(len(tokens[t]) - n + 1))
+    total, words = sum(c for s, c in counts.items() if len(s) == 1), [s[0] for s in counts if len(s) == 1]
+    size = total + len(words) + 1
+
+    def chance(word, context):
+        if not context:
+            return (counts[word,] + 1) / size
+        return own(word, context) if context in states else chance(word, context[1:])
+
+    def own(word, context):
+        next_words = {w: counts[*context, w] for w in words if counts[*context, w] >= 2}
+        rest = (counts[context] - sum(next_words.values()) + 20) / (counts[context] + 20)
+        return next_words.get(word, 0) / (counts[context] + 20) + rest * chance(word, context[1:])
+
+    states = set()
+    for n in (1, 2):
+        for context in [s for s, c in counts.items() if len(s) == n and c >= 16 and s[-1] is not None]:
+            pairs = [(own(w, context), chance(w, context[1:])) for w in words]
+            unseen = 1 - sum(c for _, c in pairs)  # what words outside the corpus share
+            rest = own(object(), context) / chance(object(), context[1:])
+            if sum(a * math.log(a / b) for a, b in pairs) + rest * unseen * math.log(rest) >= suffix_model.MIN_DIVERGENCE:
+                states.add(context)
+    return [sum(math.log10(chance(w, tuple(tokens[t][max(0, i - 2):i]))) for i, w in enumerate(tokens[t])) for t in texts]
+
+
+def test_tree_equals_counting_by_hand(spark, rng, monkeypatch):
+    texts = [" ".join(rng.choices(["a", "b", "c", "d", "e", "rare" + str(rng.randint(0, 9))], [9, 6, 3, 2, 1, 1], k=rng.randint(0, 30)))
+             for _ in range(120)] + ["a b c d"] * 30
+    docs = table(spark, list(enumerate(texts)))
+    expected = score_by_hand(texts, texts[:100] + texts[120:])
+    for sent in (1000, 3):  # with all gains in the tasks, and with most of them joined
+        monkeypatch.setattr(suffix_model, "SENT_WORDS", sent)
+        monkeypatch.setattr(suffix_model, "SENT_GAINS", sent)
+        tree = suffix_model.fit_suffix_tree(docs.filter("doc_id < 100 or doc_id >= 120"))
+        assert (tree.rare_gains is None) == (sent == 1000)
+        found = {r.doc_id: r.score for r in suffix_model.score_texts(docs, tree).collect()}
+        assert np.allclose([found[i] for i in range(len(texts))], expected, rtol=1e-9)
+
+
 def test_archives_round_trip(spark):
     from hookline.llm import warc
     big = "<p>é</p>" * 30_000
