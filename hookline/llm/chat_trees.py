@@ -49,17 +49,16 @@ def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     known = links.join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("m")), "left")
     step = staged(known.select("tree", "message", F.col("m").alias("above"), F.lit(1).cast("long").alias("steps"),
                                F.col("score").alias("total")), "chat_steps")
-    steps, size, arrived = [step.filter("above is not null")], step.count(), step.filter("above is null")
+    steps, size = [step.filter("above is not null")], step.count()
     while 1 << len(steps) <= 2 * size and not steps[-1].isEmpty():
-        upper = arrived.unionByName(steps[-1]).select(
-            F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"), F.col("steps").alias("more"),
-            F.col("total").alias("extra"))
-        step = staged(steps[-1].join(upper, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("m"))).select(
+        upper = step.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("above").alias("next"),
+                            F.col("steps").alias("more"), F.col("total").alias("extra"))
+        moved = steps[-1].join(upper, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("m"))).select(
             "tree", "message", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"),
-            (F.col("total") + F.col("extra")).alias("total")), "chat_steps")
+            (F.col("total") + F.col("extra")).alias("total"))
+        step = staged(step.filter("above is null").unionByName(moved), "chat_steps")
         steps.append(step.filter("above is not null"))
-        arrived = arrived.unionByName(step.filter("above is null"))
-    return steps, arrived
+    return steps, step.filter("above is null")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -79,7 +78,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         up = steps[level].select(F.col("tree").alias("t"), F.col("message").alias("m"), "above")
         higher = path.join(up, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m"))).select(
             "tree", "leaf", (F.col("position") - (1 << level)).alias("position"), F.col("above").alias("message"))
-        path = path.unionByName(staged(higher, "chat_paths"))
+        path = staged(path.unionByName(higher), "chat_paths")
     return path
 
 
