@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.columns import ascii_lower, small_side, split_words
+from hookline.llm.columns import ascii_lower, small_side, spare_name, split_words
 from hookline.session import staged
 
 WINDOW_WORDS = 13
@@ -51,24 +51,24 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
-                            shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+                            shingle_words: int = SHINGLE_WORDS, name: str = "found") -> DataFrame:
     """Every row of ``docs`` with the benchmark passages that its text contains.
 
-    Adds ``found``, a struct of ``n_words``, ``n_hit`` (words inside any occurrence of a
+    Adds the column ``name``, a struct of ``n_words``, ``n_hit`` (words inside any occurrence of a
     window), ``items`` (sorted ids of the items with occurring windows) and ``contaminated``.
 
     A null or empty text has no words and no hits. Repeated rows each get their own
     result. Items with a null id count for hits but have no id to list. An existing
-    column named ``found`` is replaced; all others stay.
+    column of that name is replaced; all others stay.
     """
-    docs = docs.drop("found")
+    docs = docs.drop(name)
     own = [F.col(f"`{c}`") for c in docs.columns]
     keyed, n_words = F.xxhash64("doc_id", "text"), F.size(_words("text"))
     windows = staged(benchmark_windows(benchmark, window_words), "benchmark_windows")
     size = F.least(F.lit(shingle_words), F.col("length"))
     sizes = [row[0] for row in windows.select(size.cast("int")).distinct().collect()]
     if not sizes:
-        return docs.withColumn("_n", n_words).select(*own, _found(F.col("_n"), F.lit(0), _no_items()))
+        return docs.select(*own, _found(n_words, F.lit(0), _no_items()).alias(name))
 
     parts = None
     for n in sizes:
@@ -107,9 +107,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     suspects = (docs.select(keyed.alias("key"), "text").join(small_side(near.select("key")), "key", "left_semi")
                 .select("key", _words("text").alias("words")).dropDuplicates(["key"]).join(near, "key"))
     verdicts = _verify(suspects)
-    return (docs.withColumns({"_key": keyed, "_n": n_words})
-            .join(verdicts, F.col("_key") == F.col("_hit_key"), "left")
-            .select(*own, _found(F.col("_n"), F.coalesce("_hit", F.lit(0)), F.coalesce("_items", _no_items()))))
+    key, count = spare_name(docs, "text_key"), spare_name(docs, "text_words")
+    hit_key, hit, items = (spare_name(docs, c) for c in ("hit_key", "hit_words", "hit_items"))
+    verdicts = verdicts.toDF(hit_key, hit, items)
+    return (docs.withColumns({key: keyed, count: n_words})
+            .join(verdicts, F.col(key) == F.col(hit_key), "left")
+            .select(*own, _found(F.col(count), F.coalesce(hit, F.lit(0)), F.coalesce(items, _no_items())).alias(name)))
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
@@ -119,8 +122,7 @@ def _verify(suspects: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform("real", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1)))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("real", lambda c: c["items"]))))
     return (suspects.select("key", real.alias("real"))
-            .select(F.col("key").alias("_hit_key"), F.size(F.array_distinct(covered)).alias("_hit"),
-                    items.alias("_items")))
+            .select("key", F.size(F.array_distinct(covered)).alias("hit"), items.alias("items")))
 
 
 def _no_items() -> Column:
@@ -129,10 +131,14 @@ def _no_items() -> Column:
 
 def _found(n_words: Column, n_hit: Column, items: Column) -> Column:
     return F.struct(n_words.cast("long").alias("n_words"), n_hit.cast("long").alias("n_hit"), items.alias("items"),
-                    ((n_hit > 0) & (n_hit * CONTAMINATED_SHARE >= n_words)).alias("contaminated")).alias("found")
+                    ((n_hit > 0) & (n_hit * CONTAMINATED_SHARE >= n_words)).alias("contaminated"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with their own columns."""
-    found = find_benchmark_passages(docs, benchmark)
-    return found.filter(~F.col("found.contaminated")).drop("found")
+    """The rows of ``docs`` that are not contaminated, with their own columns.
+
+    Null and empty texts stay, and without benchmark items every row does.
+    """
+    name = spare_name(docs, "found")
+    found = find_benchmark_passages(docs, benchmark, name=name)
+    return found.filter(~F.col(name)["contaminated"]).drop(name)

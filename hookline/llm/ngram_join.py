@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.columns import small_side
+from hookline.llm.columns import small_side, spare_name
 from hookline.llm.components import connected_components
 from hookline.llm.wordhash import hash_words, join_hashes, mix, text_slices
 from hookline.session import staged
@@ -295,11 +295,12 @@ def keep_one_of_each(docs: DataFrame, width: int = WORDS, similarity: int = SIMI
     """
     groups = staged(similar_documents(docs, width, similarity), "ngram_decisions")
     own = [F.col(f"`{c}`") for c in docs.columns]
-    keyed = docs.withColumn("_key", _key())
+    name = spare_name(docs, "row_key")
+    keyed = docs.withColumn(name, _key())
     extra = groups.filter(F.col("n_ngrams") > 0)
     gone = extra.filter("doc_id != component_id or (doc_id is null and component_id is not null)").select("key").distinct()
     again = extra.groupBy("key").count().filter("count > 1").select("key")
-    left = keyed.join(small_side(gone), keyed["_key"] == gone["key"], "left_anti")
-    repeated = left.join(small_side(again), left["_key"] == again["key"], "left_semi").dropDuplicates(["_key"])
-    single = left.join(small_side(again), left["_key"] == again["key"], "left_anti")
+    left = keyed.join(small_side(gone), keyed[name] == gone["key"], "left_anti")
+    repeated = left.join(small_side(again), left[name] == again["key"], "left_semi").dropDuplicates([name])
+    single = left.join(small_side(again), left[name] == again["key"], "left_anti")
     return single.unionAll(repeated).select(*own)

@@ -155,12 +155,13 @@ def fit_quality_model(labelled: DataFrame, metadata: tuple[str, ...] = (), max_r
     return model
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``quality``, the probability that a text is good; an older column of that name goes.
+def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = (),
+                  name: str = "quality") -> DataFrame:
+    """Add ``name``, the probability that a text is good; an older column of that name goes.
 
     Every row keeps its other columns, and null and empty texts are scored too.
     """
-    docs = docs.drop("quality")
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = spare_name(docs, "text_to_score")
     names = docs.columns
@@ -173,9 +174,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[
             margins = shared.value.margins(text_inputs(batch.column(text), _metadata(batch, extra)))[0]
             chance = 1 / (1 + np.exp(-np.clip(margins.astype(np.float64), -30, 30)))
             own = [batch.column(i) for i in range(len(names))]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(chance)], [*names, "quality"])
+            yield pa.RecordBatch.from_arrays([*own, pa.array(chance)], [*names, name])
 
-    schema = docs.withColumn("quality", F.lit(0.0)).schema
+    schema = docs.withColumn(name, F.lit(0.0)).schema
     return docs.withColumns({text: F.col("text"), **given}).mapInArrow(score, schema)
 
 
@@ -192,7 +193,10 @@ def labels_of(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_R
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose score reaches ``threshold``, with their own columns."""
-    model = fit_quality_model(labels_of(docs, labels))
-    scored = score_quality(docs, model).filter(F.col("quality") >= threshold)
+    """The rows of ``docs`` whose score reaches ``threshold``, with their own columns.
+
+    Null and empty texts are scored like any other. Without labels every row scores one half.
+    """
+    model, name = fit_quality_model(labels_of(docs, labels)), spare_name(docs, "quality")
+    scored = score_quality(docs, model, name=name).filter(F.col(name) >= threshold)
     return scored.select(*[F.col(f"`{c}`") for c in docs.columns])

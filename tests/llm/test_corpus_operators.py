@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from hookline.llm import mixing, ngram_join, token_rollup
+from hookline.llm import decontamination, mixing, ngram_join, quality, token_rollup
 from hookline.session import fresh_dir, staged
 from tests.llm.conftest import ODD_TEXTS, sentence, table
 
@@ -128,3 +128,19 @@ def test_token_stage_keeps_the_mixed_order(spark, rng):
     order = [r.doc_id for r in mixed.select("doc_id", "text").collect()]
     written = corpus_pipeline.encode_tokens(spark, mixed, "").orderBy("start").collect()
     assert len(order) > len(set(order)) and [r.doc_id for r in written] == order
+
+
+def test_filtering_stages_keep_every_column(spark, rng):
+    texts = ["", None, *(sentence(rng, 30) for _ in range(6))]
+    own = {"_key": "a", "_n": "b", "found": "c", "quality": "d", "row_key": "e", "text_key": "f", "key": "g", "hit": "h"}
+    docs = spark.createDataFrame([(i, t, *own.values()) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, " + ", ".join(f"{c} string" for c in own))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([("x", texts[-1])], "item_id string, text string")
+    expected = {r["doc_id"]: r for r in docs.collect()}
+    for kept, ids in ((quality.keep_good_documents(docs, labels, threshold=0.0), set(range(8))),
+                      (ngram_join.keep_one_of_each(docs), set(range(8))),
+                      (decontamination.remove_contaminated(docs, benchmark), set(range(7))),
+                      (decontamination.remove_contaminated(docs, benchmark.limit(0)), set(range(8)))):
+        assert kept.columns == docs.columns
+        assert {r["doc_id"]: r for r in kept.collect()} == {i: expected[i] for i in ids}
