@@ -33,6 +33,8 @@ from hookline.schema import MODEL_ORDER
 SEED = 42
 ROWS_PER_PARTITION = 200_000
 SVM_TOLERANCE = 1e-3
+# Boosting rounds between checkpoints. Every task carries the plan since the last one, so more is slower.
+BOOSTING_CHECKPOINT = 5
 MAX_TREE_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
 
 
@@ -107,7 +109,7 @@ def learner(name: str, n_features: int, n_rows: int, params: dict | None = None)
         return MultilayerPerceptronClassifier(layers=[n_features, 128, 64, 2], maxIter=500, seed=SEED)
     if name == "boosted_trees":
         return GBTClassifier(maxIter=p.get("maxIter", 100), maxDepth=p.get("maxDepth", 6),
-                             stepSize=p.get("stepSize", 0.3), seed=SEED, checkpointInterval=50)
+                             stepSize=p.get("stepSize", 0.3), seed=SEED, checkpointInterval=BOOSTING_CHECKPOINT)
     raise ValueError(f"no learner named {name}")
 
 

@@ -178,7 +178,7 @@ def explain_scored_urls(spark: SparkSession, root: str, k: int = 8, name: str |
     """
     if not 1 <= k <= len(FEATURE_NAMES):
         raise ValueError(f"k must lie between 1 and {len(FEATURE_NAMES)}")
-    store = pipeline.train_all(spark, root)
+    store = pipeline.serving_store(spark, root)
     name = name or pipeline.champion_name(spark, store)
     requests = read_table(spark, root, "scan_requests").select("request_id", "url").dropDuplicates(["request_id"])
     prepared = staged(pipeline.prepare_requests(spark, root, requests, store), "explained_requests")

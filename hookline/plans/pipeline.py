@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import time
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -31,6 +32,9 @@ from hookline.sources.tables import PROJECT_TABLES, read_table, table_path
 
 log = logging.getLogger("hookline")
 
+# Names, in a model store, of tuned releases and of the table that ranks a release's models.
+RELEASE, RANKING = "release-", "ranking"
+
 
 def enrich(spark: SparkSession, root: str, rows: DataFrame, crawl: DataFrame | None = None) -> DataFrame:
     return extract_features(rows, jobs.rules_of(spark, root), read_table(spark, root, "whois_records"),
@@ -224,26 +228,42 @@ def train_all(spark: SparkSession, root: str) -> str:
     results = []
     for name in MODEL_ORDER:
         if name == "knn":
-            import time
-            t0 = time.time()
+            start = time.time()
             model = KnnModel.fit(train, FEATURE_NAMES, k=5)
-            seconds = time.time() - t0
-            model.save(f"{store}/models/{name}")
-            scored = model.transform(test, keep=("row_id", "split"))
+            seconds = time.time() - start
         else:
             model, seconds = fit_model(name, train, FEATURE_NAMES)
-            model.write().save(f"{store}/models/{name}")
-            scored = score(model, test)
+        save_model(model, f"{store}/models/{name}")
         results.append((name, round(seconds, 2)))
-        part = scored.join(test.select("row_id", "label"), "row_id").select(
-            F.lit(name).alias("model"), "split", "row_id", "label", "prediction", "probability")
-        sinks.write_table(part, f"{store}/predictions/model={name}")
+        write_predictions(store, name, model, test)
     spark.createDataFrame(results, "model string, fit_seconds double").coalesce(1).write.parquet(f"{store}/fit_times")
     spark.createDataFrame([(json.dumps(FEATURE_NAMES),)], "value string").coalesce(1).write.text(f"{store}/feature_order")
     spark.createDataFrame([("done",)], "value string").coalesce(1).write.text(f"{store}/_COMPLETE")
     return store
 
 
+def save_model(model: PipelineModel | KnnModel, path: str) -> None:
+    if isinstance(model, KnnModel):
+        model.save(path)
+    else:
+        model.write().save(path)
+
+
+def write_predictions(store: str, name: str, model: PipelineModel | KnnModel, held: DataFrame) -> None:
+    """Score the held-out rows with one model and add them to the store's predictions."""
+    keep = ("row_id", "split")
+    scored = model.transform(held, keep=keep) if isinstance(model, KnnModel) else score(model, held, keep=keep)
+    part = scored.join(held.select("row_id", "label"), "row_id").select(
+        F.lit(name).alias("model"), "split", "row_id", "label", "prediction", "probability")
+    sinks.write_table(part, f"{store}/predictions/model={name}")
+
+
+def serving_store(spark: SparkSession, root: str) -> str:
+    """The models that scoring jobs use: the finished release of tuned models, else the default ones."""
+    tuned = _finished(spark, f"{model_store_dir(spark, root)}/{RELEASE}*/_COMPLETE")
+    return tuned[0] if tuned else train_all(spark, root)
+
+
 def predictions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/predictions")
 
@@ -274,6 +294,9 @@ def score_with(spark: SparkSession, store: str, name: str, df: DataFrame, keep=(
 
 
 def champion_name(spark: SparkSession, store: str, criterion: str = "test_f1") -> str:
+    """The model that scores requests: a release names its own, else the best by ``criterion``."""
+    if path_exists(spark, f"{store}/{RANKING}"):
+        return spark.read.parquet(f"{store}/{RANKING}").filter("is_champion").first()["model"]
     return metrics.select_champion(predictions(spark, store), criterion).first()["model"]
 
 
@@ -337,7 +360,7 @@ def build_external_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_external_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Champion's detection metrics on the phishing-only holdout (AUC undefined, NULL)."""
-    store = train_all(spark, root)
+    store = serving_store(spark, root)
     name = champion_name(spark, store)
     rows = build_external_holdout_rows(spark, root)
     feats = enrich(spark, root, rows.select(F.col("entry_id").alias("row_id"), "url", "label"),
@@ -374,7 +397,7 @@ def prepare_requests(spark: SparkSession, root: str, requests: DataFrame, store:
 def score_requests(spark: SparkSession, root: str, requests: DataFrame, store: str | None = None,
                    name: str | None = None) -> DataFrame:
     """Verdicts for request rows (request_id, url, ...): reject, normalize, enrich, preprocess, score."""
-    store = store or train_all(spark, root)
+    store = store or serving_store(spark, root)
     name = name or champion_name(spark, store)
     prepared = prepare_requests(spark, root, requests, store)
     keep = requests.columns

@@ -12,7 +12,7 @@ from hookline.streaming import scans
 
 
 def _scorer(spark: SparkSession, root: str):
-    store = pipeline.train_all(spark, root)
+    store = pipeline.serving_store(spark, root)
     name = pipeline.champion_name(spark, store)
 
     def score_batch(batch: DataFrame) -> DataFrame:
