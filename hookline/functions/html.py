@@ -45,7 +45,7 @@ class _PageParser(HTMLParser):
         self._flush()
         values = {}
         for key, value in attrs:
-            values[key] = value
+            values[key] = value or ""  # an attribute without a value is there, but empty
         if tag in _RAW_TEXT:
             self.raw_text = tag
         elif tag == "title" and not self.title_done and self.title_buf is None:

@@ -30,7 +30,6 @@ SUSPICIOUS_TLDS = [
 ]
 
 IPV4_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_LOOSE = "^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\\.){3}0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
 IPV4_STRICT = f"^{IPV4_OCTET}\\.{IPV4_OCTET}\\.{IPV4_OCTET}\\.{IPV4_OCTET}$"
 
 
@@ -137,11 +136,44 @@ def reject_reason(url: Column) -> Column:
 
 # --- Browser-style indicators -------------------------------------------------
 
-_FORBIDDEN_HOST = "[\\x{0}-\\x{20}#%/:<>?@\\[\\\\\\]^|\\x{7f}]"
+_FORBIDDEN_HOST = "[\\x{0}-\\x{20}#%/:<>?@\\[\\\\\\]^|\\x{7f}\\x{fffd}]"
+
+# Characters that browsers read as others in a host: full-width forms as ASCII, ideographic
+# full stops as dots. Invisible ones are left out.
+_WIDE = "".join(map(chr, range(0xFF01, 0xFF5F))) + "\u3002\uff61"
+_NARROW = "".join(map(chr, range(0x21, 0x7F))) + ".."
+_INVISIBLE = "\u00ad\u200b\u2060\ufeff"
+
+
+def _decoded_host(host: Column) -> Column:
+    """A host in lower case without percent escapes; NULL if an escape is malformed."""
+    plain = F.when(host.contains("%"), F.try_url_decode(F.replace(host, F.lit("+"), F.lit("%2B")))).otherwise(host)
+    return F.lower(F.translate(plain, _WIDE + _INVISIBLE, _NARROW))
+
+
+def _ipv4_number(part: Column) -> Column:
+    """The value of a decimal, octal (0...) or hexadecimal (0x...) part of an address; NULL if it is none."""
+    def value(pattern: str, base: int) -> Column:
+        digits = F.regexp_extract(part, pattern, 1)
+        # Twelve digits exceed any address in every base, so longer ones need no exact value.
+        return F.when(F.length(digits) > 12, F.lit(1 << 40)).otherwise(
+            F.conv(F.concat(F.lit("0"), digits), base, 10).cast("long"))
+
+    return (F.when(part.rlike("^0x[0-9a-f]*$"), value("^0x0*([0-9a-f]*)$", 16))
+            .when(part.rlike("^0[0-7]*$"), value("^0*([0-7]*)$", 8))
+            .when(part.rlike("^[1-9][0-9]*$"), value("^([0-9]*)$", 10)))
+
+
+def _is_ipv4_address(host: Column) -> Column:
+    """Whether one to four numbers form an address; the last one fills all bytes that are left."""
+    numbers = F.transform(F.split(F.regexp_replace(host, "\\.$", ""), "\\."), _ipv4_number)
+    n = F.size(numbers)
+    leading = F.forall(F.slice(numbers, 1, F.greatest(n - 1, F.lit(0))), lambda v: F.coalesce(v <= 255, F.lit(False)))
+    return (n <= 4) & leading & F.coalesce(F.element_at(numbers, -1) < F.pow(F.lit(256.0), 5 - n), F.lit(False))
 
 
 def _whatwg_parts(u: Column):
-    """Scheme, host, port text and a validity flag following browser URL rules.
+    """Scheme, host, whether the host is an IPv4 address, and a validity flag, following browser URL rules.
 
     Only http and https URLs reach this (they are normalized first).  Extra
     slashes and backslashes after the scheme are skipped; the authority ends at
@@ -159,11 +191,8 @@ def _whatwg_parts(u: Column):
     port_part = F.when(bracket, F.regexp_extract(hostport, "(?s)^\\[[^\\]]*\\](.*)$", 1)).otherwise(
         F.regexp_extract(hostport, "(?s)^[^:]*(.*)$", 1))
     port_ok = port_part.rlike(f"^(?::(?:{VALID_PORT[1:-1]})?)?$")
-    host = F.lower(host_raw)
-    last = F.regexp_extract(host, "([^.]*)\\.?$", 1)
-    ends_in_number = ~bracket & last.rlike("^(?:[0-9]+|0x[0-9a-f]*)$")
-    ipv4_ok = host.rlike("^((0[xX][0-9a-f]*|[0-9]+)\\.){0,3}(0[xX][0-9a-f]*|[0-9]+)\\.?$") & (
-        ~host.rlike("^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+$") | host.rlike(IPV4_LOOSE))
+    host = F.when(bracket, F.lower(host_raw)).otherwise(_decoded_host(host_raw))
+    ends_in_number = ~bracket & host.rlike("(?:^|\\.)(?:[0-9]+|0x[0-9a-f]*)\\.?$")
     ipv6_ok = host.rlike("^\\[[0-9a-f:.]+\\]$")
     valid = (
         (scheme.isin("http", "https"))
@@ -171,18 +200,19 @@ def _whatwg_parts(u: Column):
         & ~(has_at & (hostport == ""))
         & port_ok
         & F.when(bracket, ipv6_ok).otherwise(~host.rlike(_FORBIDDEN_HOST))
-        & F.when(ends_in_number, ipv4_ok).otherwise(F.lit(True))
+        & F.when(ends_in_number, _is_ipv4_address(host)).otherwise(F.lit(True))
     )
-    return scheme, host, F.coalesce(valid, F.lit(False))
+    return scheme, host, ends_in_number, F.coalesce(valid, F.lit(False))
 
 
 def indicator_columns(url: Column) -> dict[str, Column]:
     """The dashboard's quick indicators for a raw URL (see ``url_indicators``)."""
     u = normalize_url(url)
-    scheme, host, valid = _whatwg_parts(u)
+    scheme, host, is_address, valid = _whatwg_parts(u)
     words = "|".join(SUSPICIOUS_URL_WORDS)
     tlds = "|".join(SUSPICIOUS_TLDS)
-    n_labels = F.size(F.split(host, "\\."))
+    # An address in any notation is written as four numbers.
+    n_labels = F.when(is_address, F.lit(4)).otherwise(F.size(F.split(host, "\\.")))
 
     def when_valid(expr):
         return F.when(valid, expr)
@@ -192,6 +222,6 @@ def indicator_columns(url: Column) -> dict[str, Column]:
         "is_https": when_valid((scheme == "https").cast("int")),
         "num_subdomains": when_valid(F.greatest(n_labels - 2, F.lit(0)).cast("int")),
         "num_suspicious_words": count_matches(F.lower(u), words).cast("int"),
-        "host_is_ipv4": when_valid(host.rlike("^[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}$").cast("int")),
+        "host_is_ipv4": when_valid(is_address.cast("int")),
         "has_suspicious_tld": when_valid(host.rlike(f"(?i)\\.({tlds})$").cast("int")),
     }

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from hookline.functions.html import parse_page
 from hookline.functions.domains import SuffixRules
 from hookline.operators import content, enrich
 
@@ -87,3 +88,9 @@ def test_retrieval_columns(spark):
     cols = enrich.retrieval_columns(F.col("s"), F.col("c"), F.col("r"), F.col("u"), F.col("f"))
     got = [tuple(r) for r in df.select(*[v.alias(k) for k, v in cols.items()]).collect()]
     assert got == [(1, 3, 10, 0), (0, 0, 0, 0), (1, 2, 3, 1)]
+
+
+def test_attributes_without_a_value_are_empty():
+    page = parse_page("<form action><input name type=text></form><form></form><iframe width style=''>")
+    assert page["forms"] == [{"action": "", "inputs": [{"type": "text", "name": "", "id": None}]}, {"action": None, "inputs": []}]
+    assert page["iframes"] == [{"style": "", "width": "", "height": None}]

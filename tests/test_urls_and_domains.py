@@ -115,3 +115,16 @@ def test_url_indicators(spark):
         assert got[key]["is_https"] is None and got[key]["has_suspicious_tld"] is None
     assert got["3"]["host_is_ipv4"] == 1
     assert got["6"]["num_suspicious_words"] == 2 and got["6"]["url_length"] == len("http://accountlogin.test")
+
+
+def test_hosts_are_read_like_in_a_browser(spark):
+    # Expected: None for a host that no browser accepts, else (is an IPv4 address, subdomains).
+    hosts = {"2130706433": (1, 2), "0x7f.1": (1, 2), "0x7F000001": (1, 2), "0177.0.0.01": (1, 2), "%31%32%37.0.0.1": (1, 2),
+             "1.2.3.4.": (1, 2), "192.0.2.7:80": (1, 2), "\uff11\uff12\uff17\u30020.0.1": (1, 2), "0x": (1, 2), "4294967295": (1, 2),
+             "4294967296": None, "256.1": None, "1.2.3.09": None, "1.2.3.4.5": None, "1.2.3.256": None, "1..2": None,
+             "99999999999999999999": None, "a%zz.test": None, "a%20b.test": None, "a.1": None, "%": None,
+             "ex%61mple.www.test": (0, 1), "a.0xg": (0, 0), "1.2.3.x4": (0, 2), "a+b.test": (0, 0), "[::1]": (0, 0), "so\u00adft.a.test": (0, 1)}
+    df = spark.createDataFrame([(h, f"http://{h}/x") for h in hosts], "request_id string, url string")
+    got = {r["request_id"]: r for r in urls.url_indicators(df).collect()}
+    found = {h: None if r["is_https"] is None else (r["host_is_ipv4"], r["num_subdomains"]) for h, r in got.items()}
+    assert found == hosts
