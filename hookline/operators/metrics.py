@@ -2,19 +2,22 @@
 
 Every metric takes group keys, so one pass covers all models, splits and
 folds.  Curves need running sums ordered by score; those are computed in two
-levels (score buckets, then rows inside a bucket) so no single task sorts a
+levels (ranges of scores, then rows inside a range) so no single task sorts a
 whole model's scores, and the trapezoid area needs no ``lag``: each distinct
 score contributes neg * (2 * positives_above + pos) / (2 * N * P).
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hookline.schema import MODEL_ORDER
 
-SCORE_BUCKETS = 4096
+SCORE_RANGES = 256
 METRICS = ["accuracy", "precision", "recall", "f1", "auc"]
 
 
@@ -64,15 +67,19 @@ def mcc_column(tn: Column, fp: Column, fn: Column, tp: Column) -> Column:
 def score_counts(preds: DataFrame, keys: list[str]) -> DataFrame:
     """Positives and negatives per distinct score, with running sums from the top score.
 
-    Running sums use per-bucket offsets (a small table) plus a window inside
-    each score bucket, keeping every sort local.
+    Scores are cut into ranges that hold about as many distinct scores each, so that also
+    scores that crowd near 0 and 1 spread over tasks. Running sums use an offset per range (a
+    small table) plus a window inside each range, keeping every sort local.
     """
     scored = preds.filter(F.col("probability").isNotNull())
     per_score = scored.groupBy(*keys, F.col("probability").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    bucket = (F.least(F.greatest(F.floor(F.col("threshold") * SCORE_BUCKETS), F.lit(-1)),
-                      F.lit(SCORE_BUCKETS))).cast("int")
-    per_score = per_score.withColumn("__b", bucket)
+    cuts = per_score.filter(~F.isnan("threshold")).approxQuantile(
+        "threshold", [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 0.1 / SCORE_RANGES)
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts) - {-math.inf, math.inf}), math.inf], inputCol="threshold",
+                        outputCol="__b", handleInvalid="keep")
+    per_score = (ranges.transform(per_score.withColumn("threshold", F.col("threshold").cast("double")))
+                 if cuts else per_score.withColumn("__b", F.lit(0.0)))
     sizes = per_score.groupBy(*keys, "__b").agg(F.sum("pos").alias("__bp"), F.sum("neg").alias("__bn"))
     above = Window.partitionBy(*keys).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "__b", F.coalesce(F.sum("__bp").over(above), F.lit(0)).alias("__op"),

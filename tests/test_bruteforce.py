@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import ipaddress
 import math
+import random
 import re
 
 import pandas as pd
 import pytest
 
+from hookline.operators import metrics
 from hookline.plans import jobs
 
 from .conftest import data_dir
@@ -230,3 +232,13 @@ def test_sketch_error_bounds(spark, tables):
     got = {r["host_key"]: r["approx_count"] for r in jobs.top_hosts_approx(spark, root).collect()}
     assert set(counts[counts >= 0.01 * total].index) <= set(got)
     assert all(counts[k] >= 0.005 * total and abs(got[k] - counts[k]) <= 0.001 * total for k in got)
+
+
+def test_roc_area_with_crowded_scores(spark):
+    rng = random.Random(8)
+    # Most scores lie within a millionth of 0 or 1, and some repeat.
+    rows = [(rng.choice([0.0, 1.0 - 1e-6]) + rng.randrange(900) * 1e-9, int(rng.random() < 0.4)) for _ in range(1500)]
+    df = spark.createDataFrame([("m", "test", p, y) for p, y in rows], "model string, split string, probability double, label int")
+    good, bad = [p for p, y in rows if y], [p for p, y in rows if not y]
+    area = sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / (len(good) * len(bad))
+    assert abs(metrics.auc_only(df, ["model"]).first()["auc"] - area) < 1e-9
