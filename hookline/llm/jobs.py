@@ -13,6 +13,8 @@ from hookline.session import fresh_dir
 from hookline.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Columns of the documents that the quality model may use besides the text.
+QUALITY_METADATA = ("n_chars",)
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,9 +87,9 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality with a model that saw two thirds of the labels."""
-    docs = _read(spark, root, "documents").select("doc_id", "text")
-    labelled = quality.labels_of(docs.filter(~held_out(3, 1)), _read(spark, root, "labels"))
-    scored = quality.score_quality(docs, quality.fit_quality_model(labelled))
+    docs = _read(spark, root, "documents").select("doc_id", "text", *QUALITY_METADATA)
+    labelled = quality.labels_of(docs.filter(~held_out(3, 1)), _read(spark, root, "labels"), metadata=QUALITY_METADATA)
+    scored = quality.score_quality(docs, quality.fit_quality_model(labelled, QUALITY_METADATA), QUALITY_METADATA)
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), F.col("quality").alias("score"),
                          (F.col("quality") >= 0.5).cast("int").alias("predicted"))
 

@@ -106,7 +106,9 @@ def _rows(inputs: Inputs, rows: np.ndarray) -> Inputs:
 
 
 def _metadata(batch: pa.RecordBatch, names: tuple[str, ...]) -> list[np.ndarray]:
-    return [np.nan_to_num(batch.column(n).cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False)) for n in names]
+    """Numbers about the texts on a logarithmic scale, as sizes and counts span many magnitudes; null counts as 0."""
+    numbers = [np.nan_to_num(batch.column(n).cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False)) for n in names]
+    return [np.sign(n) * np.log10(np.abs(n) + 1) / 5 for n in numbers]
 
 
 def fit_quality_model(labelled: DataFrame, metadata: tuple[str, ...] = (), max_rows: int = MAX_LABELLED_ROWS,
@@ -180,8 +182,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[
     return docs.withColumns({text: F.col("text"), **given}).mapInArrow(score, schema)
 
 
-def labels_of(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, seed: int = 7) -> DataFrame:
-    """Texts and labels of at most ``max_rows`` labelled documents, written once for fitting.
+def labels_of(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, seed: int = 7,
+              metadata: tuple[str, ...] = ()) -> DataFrame:
+    """Texts, metadata and labels of at most ``max_rows`` labelled documents, written once for fitting.
 
     Takes ``docs(doc_id, text)`` and ``labels(doc_id, quality)``. The sample, those with
     the smallest hash of their id, is drawn from ids alone, so no text is shuffled.
@@ -189,14 +192,16 @@ def labels_of(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_R
     known = docs.select("doc_id").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
     drawn = (known.filter(F.col("label").isin(0, 1)).distinct()
              .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label").limit(max_rows))
-    return staged(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
+    return staged(docs.select("doc_id", "text", *metadata).join(F.broadcast(drawn), "doc_id"), "labelled_texts")
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                        metadata: tuple[str, ...] = ()) -> DataFrame:
     """The rows of ``docs`` whose score reaches ``threshold``, with their own columns.
 
     Null and empty texts are scored like any other. Without labels every row scores one half.
     """
-    model, name = fit_quality_model(labels_of(docs, labels)), spare_name(docs, "quality")
-    scored = score_quality(docs, model, name=name).filter(F.col(name) >= threshold)
+    model = fit_quality_model(labels_of(docs, labels, metadata=metadata), metadata)
+    name = spare_name(docs, "quality")
+    scored = score_quality(docs, model, metadata, name).filter(F.col(name) >= threshold)
     return scored.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -99,6 +99,18 @@ def test_perfect_hash_is_minimal():
     assert sorted(token_store.PerfectHash.build(keys).slots(keys)) == list(range(len(keys)))
 
 
+def test_quality_model_learns_from_metadata(spark):
+    # All texts are alike, so only the number beside them tells good from bad.
+    rows = [(i, "some words", None if i % 50 == 0 else (10, 10 ** 9)[i % 2] + i, i % 2) for i in range(1, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long, quality int")
+    known = quality.labels_of(docs.drop("quality"), docs, metadata=("size",))
+    model = quality.fit_quality_model(known, ("size",))
+    scored = quality.score_quality(docs, model, ("size",), "score").collect()
+    assert min(r["score"] for r in scored if r["quality"]) > max(r["score"] for r in scored if not r["quality"])
+    kept = quality.keep_good_documents(docs, docs.select("doc_id", "quality"), metadata=("size",))
+    assert kept.columns == docs.columns and kept.filter("quality = 1").count() == 1000
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
