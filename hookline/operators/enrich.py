@@ -4,8 +4,7 @@ Each lookup table is reduced to one row per key *before* the join (DNS is
 aggregated per name, pages are reduced to features), so enrichment never
 changes the row count and never shuffles raw HTML.  Joins are plain
 equi-joins: the planner broadcasts a side only when its measured size is
-under the broadcast threshold, and adaptive execution splits hot keys such
-as a shared-hosting domain.
+under the broadcast threshold.
 """
 
 from __future__ import annotations
