@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ SMOOTHING = 20.0
 KEPT_COUNTS = 2_000_000
 # Tasks get the set of contexts, to skip needless sequences, only if it has at most so many.
 SENT_KEYS = 2_000_000
+# Steps from the first key with the same leading bits before a binary search takes over.
+SLOT_STEPS = 6
 # Counted sequences in one group that merges them, about.
 GROUP_SEQUENCES = 2_000_000
 
@@ -66,9 +68,23 @@ class Table:
         """Whether each key is there, and its value (any value if not)."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        last, (shift, starts) = len(self.keys) - 1, self._slots
+        place = starts[(keys >> shift).view(np.int64)]
+        behind = np.flatnonzero(self.keys[place] < keys)
+        for _ in range(SLOT_STEPS):
+            place[behind] = np.minimum(place[behind] + 1, last)
+            behind = behind[(self.keys[place[behind]] < keys[behind]) & (place[behind] < last)]
+        place[behind] = np.minimum(np.searchsorted(self.keys, keys[behind]), last)
         return self.keys[place] == keys, self.values[place]
 
+    @cached_property
+    def _slots(self) -> tuple[np.uint64, np.ndarray]:
+        """Where the keys with the same leading bits begin: hashes spread evenly, so that is close to each key."""
+        bits = max(1, len(self.keys).bit_length())
+        shift = np.uint64(64 - bits)
+        starts = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << shift)
+        return shift, np.minimum(starts, len(self.keys) - 1).astype(np.int32)
+
 
 @dataclass
 class SuffixTree:

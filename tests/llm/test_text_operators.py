@@ -261,3 +261,15 @@ def test_archives_round_trip(spark):
         assert (rows[page].payload_bytes, rows[page].payload_digest, rows[page].refers_to) == (
             len(payload), hashlib.sha256(payload).hexdigest(), revisits.get(page))
     assert warc.archive_pages(table(spark, [], "page_id long, url string, html string")).count() == 0
+
+
+def test_tables_find_the_same_keys_as_a_dictionary():
+    rng = np.random.default_rng(2)
+    top = np.iinfo(np.uint64).max
+    for keys in (rng.integers(0, top, 5000, np.uint64), np.arange(300, dtype=np.uint64), np.array([0, 7, top], np.uint64),
+                 np.array([top - np.uint64(i) for i in range(40)], np.uint64), np.array([5], np.uint64), np.zeros(0, np.uint64)):
+        known = dict(zip(keys.tolist(), range(len(keys))))
+        table_of_keys = suffix_model.Table.of(keys, np.arange(len(keys)))
+        asked = np.concatenate([keys, keys + np.uint64(1), rng.integers(0, top, 500, np.uint64), np.array([0, top], np.uint64)])
+        found, value = table_of_keys.find(asked)
+        assert [int(v) if f else None for f, v in zip(found, value)] == [known.get(k) for k in asked.tolist()]
