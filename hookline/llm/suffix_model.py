@@ -159,8 +159,14 @@ class _Counter:
 
 def _collect(counts: DataFrame, names: list[str]) -> list[np.ndarray]:
     """Bring a table of bounded size to the driver as arrays."""
-    table = counts.select(*names).toArrow().combine_chunks()
-    return [table[n].to_numpy() for n in names]
+    table = counts.select(*names).toArrow()
+    columns = []
+    for name in names:  # each column leaves the table as it is copied, so that few copies exist at once
+        columns.append(np.array(table[name].to_numpy()))
+        table = table.drop_columns([name])
+    del table
+    pa.default_memory_pool().release_unused()
+    return columns
 
 
 def _key_set(keys: DataFrame) -> Table | None:
@@ -181,7 +187,7 @@ def _most_frequent(counts: DataFrame, value: str, limit: int) -> tuple[Table, Da
             least = row["n"] + 1
             break
     keys, values = _collect(counts.filter(F.col("n") >= least), ["key", value])
-    return Table.of(keys.view(np.uint64), values.astype(float)), counts.filter(F.col("n") < least) if least else None
+    return Table.of(keys.view(np.uint64), values.astype(float, copy=False)), counts.filter(F.col("n") < least) if least else None
 
 
 def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
