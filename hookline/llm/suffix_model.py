@@ -82,8 +82,11 @@ class Table:
         """Where the keys with the same leading bits begin: hashes spread evenly, so that is close to each key."""
         bits = max(1, len(self.keys).bit_length())
         shift = np.uint64(64 - bits)
-        starts = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << shift)
-        return shift, np.minimum(starts, len(self.keys) - 1).astype(np.int32)
+        starts = np.empty(1 << bits, np.int32)
+        for begin in range(0, len(starts), 1 << 16):  # in pieces, as tasks have little memory to spare
+            slots = np.arange(begin, min(begin + (1 << 16), len(starts)), dtype=np.uint64)
+            starts[begin:begin + len(slots)] = np.minimum(np.searchsorted(self.keys, slots << shift), len(self.keys) - 1)
+        return shift, starts
 
 
 @dataclass
