@@ -67,3 +67,12 @@ def test_knn_matches_brute_force(spark):
         d = np.sqrt(((train - query[i]) ** 2).sum(1))
         top = np.lexsort((ids, d))[:5]
         assert abs(got[1000 + i] - labels[top].mean()) < 1e-9
+
+
+def test_knn_plan_stays_small_over_many_rounds(spark):
+    train = [(i, float(2 ** (i % 20)), float(i % 7), i % 2) for i in range(200)]
+    model = KnnModel.fit(spark.createDataFrame(train, "row_id long, a double, b double, label int"), ["a", "b"], 5)
+    scored = model.transform(spark.createDataFrame([(1, 3e5, 2.0), (2, 1.0, 1.0)], "row_id long, a double, b double"), keep=("row_id",))
+    plan = scored._jdf.queryExecution().analyzed().toString()
+    assert model.span / model.side > 8 and "Window" not in plan and len(plan) < 10_000
+    assert scored.count() == 2
