@@ -152,12 +152,15 @@ class _Counter:
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if self.parts:
-            *columns, counts = (np.concatenate(c) for c in zip(*self.parts))
-            _, first, place = np.unique(columns[0], return_index=True, return_inverse=True)
-            sums = np.bincount(place, counts).astype(np.int64)
+            *columns, counts = map(list, zip(*self.parts))
             self.parts, self.size = [], 0
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(sums)], [*self.names, "n"])
+            _, first, place = np.unique(np.concatenate(columns[0]), return_index=True, return_inverse=True)
+            merged = []
+            while columns:  # one column at a time, so that few copies exist at once
+                merged.append(pa.array(np.concatenate(columns.pop(0))[first].view(np.int64)))
+            sums = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+            del first, place, counts
+            yield pa.RecordBatch.from_arrays([*merged, pa.array(sums)], [*self.names, "n"])
 
 
 def _collect(counts: DataFrame, names: list[str]) -> list[np.ndarray]:
