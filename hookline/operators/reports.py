@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.functions.text import count_matches, digit_class, shannon_entropy, strip_ws
+from hookline.functions.text import count_matches, digit_class, digit_pattern, shannon_entropy, strip_ws
 from hookline.functions.urls import normalize_url, simple_host
 from hookline.session import staged
 
@@ -26,7 +26,7 @@ def site_risk_summary(url_feed: DataFrame) -> DataFrame:
     per_row = rows.select(
         simple_host(F.col("u")).alias("host"),
         shannon_entropy(F.col("u")).alias("entropy"),
-        (count_matches(F.col("u"), digit_class()) / n).alias("digit_ratio"),
+        (count_matches(F.col("u"), digit_pattern()) / n).alias("digit_ratio"),
         F.col("u").startswith("http://").cast("double").alias("is_http"),
     )
     return (per_row.groupBy("host")

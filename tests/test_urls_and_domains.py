@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hookline.functions.domains import SuffixRules
 from hookline.operators import corpus, urls
 from hookline.operators.domains import attach_domain
+from hookline.operators.urls import lexical_features
 
 # Small rule set covering normal, wildcard and exception rules.
 RULES = ["com", "net", "org", "uk", "co.uk", "test", "co.test", "*.wild.test", "!www.wild.test",
@@ -128,3 +129,9 @@ def test_hosts_are_read_like_in_a_browser(spark):
     got = {r["request_id"]: r for r in urls.url_indicators(df).collect()}
     found = {h: None if r["is_https"] is None else (r["host_is_ipv4"], r["num_subdomains"]) for h, r in got.items()}
     assert found == hosts
+
+
+def test_lexical_features_normalize_each_url_once(spark):
+    rows = spark.createDataFrame([(1, "example.test/a"), (2, None)], "row_id long, url string")
+    plan = lexical_features(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?!https?://)") == 1
