@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hookline.functions.html import parse_page
 from hookline.functions.domains import SuffixRules
 from hookline.operators import content, enrich
+from hookline.operators.content import PAGES_AT_ONCE, _parse_batches
 
 RULES = SuffixRules.from_lines(["com", "test", "co.test", "uk", "co.uk"])
 UTC = dt.timezone.utc
@@ -94,3 +96,13 @@ def test_attributes_without_a_value_are_empty():
     page = parse_page("<form action><input name type=text></form><form></form><iframe width style=''>")
     assert page["forms"] == [{"action": "", "inputs": [{"type": "text", "name": "", "id": None}]}, {"action": None, "inputs": []}]
     assert page["iframes"] == [{"style": "", "width": "", "height": None}]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    html = ["<title>a</title><form action='/b'><input name='c'></form>", None] * PAGES_AT_ONCE
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(html))), pa.array(html)], ["url", "html"])
+    parts = list(_parse_batches(["url"])(iter([batch])))
+    assert max(part.num_rows for part in parts) == PAGES_AT_ONCE
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["url"] for r in rows] == list(range(len(html)))
+    assert rows[0]["forms"] == [{"action": "/b", "inputs": [{"type": None, "name": "c", "id": None}]}] and rows[1]["forms"] is None
