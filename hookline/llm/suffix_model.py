@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hookline.llm.columns import small_side
 from hookline.llm.wordhash import Words, hash_words, mix, text_slices
-from hookline.session import staged
+from hookline.session import Steps, staged
 
 END = np.uint64(0x5E4D)
 # The most frequent words and gains that every task gets, 16 bytes each.
@@ -215,11 +215,13 @@ def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
 
     level = words.select("key", "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("chance"))
     gains = words.select("key", "n", F.lit(0.0).alias("gain")).limit(0)
+    steps = Steps()
     for length in range(1, max_context + 1):
-        level, states = _grow(texts, level, length, total, min_divergence)
+        level, states = _grow(texts, level, length, total, min_divergence, steps)
         gains = gains.unionByName(level.filter("gain != 0").select("key", "n", "gain")).unionByName(states)
     # A sequence can be both a state and the end of a shorter one; then it has two gains.
     gains = staged(gains.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")), "suffix_gains")
+    steps.remove(training.sparkSession)  # the gains hold all that scoring needs
     frequent, rare_gains = _most_frequent(gains, "gain", SENT_GAINS)
     return SuffixTree(common, total, distinct, max_context, frequent, rare_words, rare_gains)
 
@@ -287,25 +289,28 @@ def _count_next(texts: DataFrame, contexts: DataFrame, length: int, total: int)
     return texts.mapInArrow(count, _PACKED).groupBy("part").applyInArrow(_merge, "key long, context long, shorter long, n long")
 
 
-def _grow(texts: DataFrame, level: DataFrame, length: int, total: int, min_divergence: float) -> tuple[DataFrame, DataFrame]:
+def _grow(texts: DataFrame, level: DataFrame, length: int, total: int, min_divergence: float,
+          steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Count the words after the contexts of ``length`` words, and keep the contexts that diverge.
 
     ``level`` has the ``key``, ``n`` and log10 ``chance`` of sequences of ``length`` words.
-    Returns the same, with ``gain``, for sequences one word longer, and the states with theirs.
+    Returns the same, with ``gain``, for sequences one word longer, and the states with theirs;
+    both read tables of ``steps``.
     """
-    contexts = staged(level.filter(F.col("n") >= MIN_CONTEXT_COUNT).select(
+    contexts = steps.staged(level.filter(F.col("n") >= MIN_CONTEXT_COUNT).select(
         F.col("key").alias("context"), F.col("n").alias("size")), "suffix_contexts")
-    counted = staged(_count_next(texts, contexts, length, total).join(small_side(contexts), "context"), "suffix_counts")
+    counted = steps.staged(_count_next(texts, contexts, length, total).join(small_side(contexts), "context"), "suffix_counts")
     # What a context's kept counts leave goes to the shorter suffix.
-    opened = staged(counted.groupBy("context", "size").agg(F.sum("n").alias("kept")).select(
+    opened = steps.staged(counted.groupBy("context", "size").agg(F.sum("n").alias("kept")).select(
         "context", ((F.col("size") - F.col("kept") + SMOOTHING) / (F.col("size") + SMOOTHING)).alias("open")), "suffix_rests")
     below = level.select(F.col("key").alias("shorter"), F.col("chance").alias("below"))
     own = F.log10(F.col("n") / (F.col("size") + SMOOTHING) + F.col("open") * F.pow(F.lit(10.0), "below"))
-    rows = staged(counted.join(small_side(opened), "context").join(below, "shorter").select(
+    rows = steps.staged(counted.join(small_side(opened), "context").join(below, "shorter").select(
         "key", "context", "n", "size", "open", "below", own.alias("own")), "suffix_chances")
+    steps.remove(texts.sparkSession, "suffix_contexts", "suffix_counts", "suffix_rests")
     kept, shared = F.pow(F.lit(10.0), "own"), F.pow(F.lit(10.0), "below")
     divergence = math.log(10) * F.sum(kept * (F.col("own") - F.col("below"))) + F.col("open") * F.log("open") * (1 - F.sum(shared))
-    states = staged(rows.groupBy("context", "size", "open").agg(divergence.alias("divergence"))
+    states = steps.staged(rows.groupBy("context", "size", "open").agg(divergence.alias("divergence"))
                     .filter(F.col("divergence") >= min_divergence)
                     .select("context", F.log10("open").alias("rest"), "size"), "suffix_states")
     is_state = F.col("rest").isNotNull()
