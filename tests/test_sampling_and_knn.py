@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hookline.operators import sampling
-from hookline.operators.knn import KnnModel
+from hookline.operators.knn import KnnModel, _nearest
 
 
 def test_split_sizes():
@@ -76,3 +77,21 @@ def test_knn_plan_stays_small_over_many_rounds(spark):
     plan = scored._jdf.queryExecution().analyzed().toString()
     assert model.span / model.side > 8 and "Window" not in plan and len(plan) < 10_000
     assert scored.count() == 2
+
+
+def test_knn_sorts_only_the_nearest_candidates_of_a_batch():
+    batch = pa.RecordBatch.from_pydict({"__qid": [7, 3, 7, 7, 3], "__tid": [1, 2, 3, 4, 5], "__tl": [0, 1, 0, 1, 0],
+                                        "__dist": [2.0, 1.0, 1.0, 2.0, 0.5]})
+    cut = pa.Table.from_batches(_nearest(2)(iter([batch]))).to_pydict()
+    assert list(zip(cut["__qid"], cut["__tid"])) == [(3, 5), (3, 2), (7, 3), (7, 1)]
+
+
+def test_knn_with_more_queries_than_training_rows(spark):
+    train = [(i, float(i), float(i % 5), i % 2) for i in range(30)]
+    query = [(i, i / 7, i % 11 / 2) for i in range(200)]
+    model = KnnModel.fit(spark.createDataFrame(train, "row_id long, a double, b double, label int"), ["a", "b"], 5)
+    got = {r["row_id"]: r["probability"] for r in model.transform(
+        spark.createDataFrame(query, "row_id long, a double, b double"), keep=("row_id",)).collect()}
+    for row, a, b in query:
+        near = sorted(train, key=lambda t: (((t[1] - a) ** 2 + (t[2] - b) ** 2) ** 0.5, t[0]))[:5]
+        assert abs(got[row] - sum(t[3] for t in near) / 5) < 1e-9
