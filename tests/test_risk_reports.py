@@ -27,6 +27,11 @@ def test_overlap_counts_domains_per_feed(spark):
     assert len(nothing) == 4 and all(r.seen_share is None for r in nothing)
 
 
+def test_holdout_draw_works_out_each_domain_once(spark):
+    plan = pipeline.build_external_holdout_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
+
+
 def test_age_bands_begin_at_their_start(spark):
     rows = spark.createDataFrame([(-1, 1), (0, 0), (29, 1), (30, 1), (4000, 0)], "domain_age_days int, label int")
     curve = sorted(tuple(r) for r in reports.domain_age_risk_curve(rows).collect())
