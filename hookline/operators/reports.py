@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hookline.functions.domains import same_domain
 from hookline.functions.text import count_matches, digit_class, digit_pattern, shannon_entropy, strip_ws
 from hookline.functions.urls import normalize_url, simple_host
 from hookline.session import staged
@@ -118,7 +119,9 @@ def holdout_domain_overlap(holdout_feed: DataFrame, url_feed: DataFrame, rules)
         return rules.add_url_parts(rows, "url", parts=("registered_domain",)).select("registered_domain", *keep).distinct()
 
     held = staged(domains(holdout_feed), "holdout_domains")
-    seen = staged(domains(url_feed, "feed").join(held, "registered_domain", "left_semi"), "seen_domains")
+    shared = same_domain(F.col("registered_domain"), F.col("__held"))
+    seen = staged(domains(url_feed, "feed").join(held.withColumnRenamed("registered_domain", "__held"), shared, "left_semi"),
+                  "seen_domains")
     per_feed = (url_feed.filter(F.col("feed").isNotNull()).select("feed").distinct()
                 .join(seen.groupBy("feed").agg(F.count(F.lit(1)).alias("n")), "feed", "left"))
     overall = seen.agg(F.lit(None).cast("string").alias("feed"), F.count_distinct("registered_domain").alias("n"))
