@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from hookline.operators.explain import _tree_tables, tree_outputs
-from hookline.operators.models import fit_model
+from hookline.operators.models import ROWS_PER_PARTITION, fit_model, sized_partitions
 from hookline.operators.tuning import params_text, settings
 
 
@@ -52,3 +52,13 @@ def test_grid_search_small_grid(spark, monkeypatch):
     for model in ("boosted_trees", "logistic_regression"):
         assert sum(r["is_best"] for r in rows if r["model"] == model) == 1
     assert all(0.8 <= r["mean_f1"] <= 1.0 for r in rows)
+
+
+def test_large_training_sets_are_spread_over_tasks(spark):
+    n = 3 * ROWS_PER_PARTITION
+    rows = spark.range(0, n, 1, 1).selectExpr("id as row_id", "id % 7 as x", "id % 2 as label")
+    spread = sized_partitions(rows, n)
+    sizes = spread.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 3 and sum(sizes) == n and max(sizes) < 1.1 * ROWS_PER_PARTITION
+    assert spread.collect() == sized_partitions(rows.orderBy("x"), n).collect()
+    assert sized_partitions(rows.repartition(4).limit(100), 100).rdd.getNumPartitions() == 1
