@@ -166,12 +166,16 @@ class _Counter:
 def _collect(counts: DataFrame, names: list[str]) -> list[np.ndarray]:
     """Bring a table of bounded size to the driver as arrays."""
     table = counts.select(*names).toArrow()
-    columns = []
-    for name in names:  # each column leaves the table as it is copied, so that few copies exist at once
-        columns.append(np.array(table[name].to_numpy()))
-        table = table.drop_columns([name])
+    columns = [np.empty(table.num_rows, kind.to_pandas_dtype()) for kind in table.schema.types]
+    batches, at = table.to_batches(), 0
     del table
-    pa.default_memory_pool().release_unused()
+    while batches:  # each batch goes as soon as it is copied, so that only one copy exists
+        batch = batches.pop(0)
+        for column, values in zip(columns, batch.columns):
+            column[at:at + len(batch)] = values.to_numpy()
+        at += len(batch)
+        del batch, values
+        pa.default_memory_pool().release_unused()
     return columns
 
 
@@ -192,8 +196,9 @@ def _most_frequent(counts: DataFrame, value: str, limit: int) -> tuple[Table, Da
         if taken > limit:
             least = row["n"] + 1
             break
-    keys, values = _collect(counts.filter(F.col("n") >= least), ["key", value])
-    return Table.of(keys.view(np.uint64), values.astype(float, copy=False)), counts.filter(F.col("n") < least) if least else None
+    # Sorted as unsigned numbers by the tasks, as sorting here would take more copies.
+    keys, values = _collect(counts.filter(F.col("n") >= least).orderBy(F.col("key") < 0, "key"), ["key", value])
+    return Table(keys.view(np.uint64), values.astype(float, copy=False)), counts.filter(F.col("n") < least) if least else None
 
 
 def fit_suffix_tree(training: DataFrame, max_context: int = MAX_CONTEXT_WORDS,
@@ -232,14 +237,15 @@ _PACKED = "part int, contexts array<long>, tails array<long>, sizes array<int>,
 def _pack(part: np.ndarray, context: np.ndarray, tail: np.ndarray, word: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each part: its contexts once each, with the words that follow them."""
     order = np.lexsort((context, part))
-    part, context, tail, word, count = (c[order] for c in (part, context, tail, word, count))
-    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
     for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        first = np.flatnonzero(np.append(True, context[begin + 1:end] != context[begin:end - 1]))
-        columns = [context[begin:end][first].view(np.int64), tail[begin:end][first].view(np.int64),
-                   np.diff(first, append=end - begin).astype(np.int32), word[begin:end].view(np.int64), count[begin:end].astype(np.int32)]
+        rows = order[begin:end]  # only one part's rows are copied at a time
+        own = context[rows]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        columns = [own[first].view(np.int64), tail[rows[first]].view(np.int64), np.diff(first, append=end - begin).astype(np.int32),
+                   word[rows].view(np.int64), count[rows].astype(np.int32)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([part[begin]], pa.int32()), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
+            [pa.array([part[rows[0]]], pa.int32()), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)],
             ["part", "contexts", "tails", "sizes", "words", "counts"])
 
 
@@ -247,15 +253,19 @@ def _merge(rows: pa.Table) -> pa.Table:
     """Add the counts of one part's sequences, and leave out those that occurred too rarely."""
     contexts, tails, sizes, words, counts = (
         rows[c].combine_chunks().flatten().to_numpy() for c in ("contexts", "tails", "sizes", "words", "counts"))
-    context, tail = np.repeat(contexts, sizes).view(np.uint64), np.repeat(tails, sizes).view(np.uint64)
-    word = words.view(np.uint64)
-    keys, first, place = np.unique(_longer(context, word), return_index=True, return_inverse=True)
-    sums = np.bincount(place, counts).astype(np.int64)
+    place, word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), words.view(np.uint64)
+    keys = _longer(contexts.view(np.uint64)[place], word)
+    order = np.argsort(keys)
+    keys = keys[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    keys, first, sums = keys[begin], order[begin], np.add.reduceat(counts[order], begin, dtype=np.int64)
+    del order
     kept = sums >= MIN_NEXT_COUNT
     keys, first, sums = keys[kept], first[kept], sums[kept]
+    context, tail, word = contexts[place[first]], tails.view(np.uint64)[place[first]], word[first]
     # The same word after the context without its first word; a single word has no shorter context.
-    shorter = np.where(tail[first] == 0, word[first], _longer(tail[first], word[first]))
-    return pa.table({"key": keys.view(np.int64), "context": context[first].view(np.int64), "shorter": shorter.view(np.int64), "n": sums})
+    shorter = np.where(tail == 0, word, _longer(tail, word))
+    return pa.table({"key": keys.view(np.int64), "context": context, "shorter": shorter.view(np.int64), "n": sums})
 
 
 def _count_next(texts: DataFrame, contexts: DataFrame, length: int, total: int) -> DataFrame:
@@ -320,6 +330,20 @@ def _grow(texts: DataFrame, level: DataFrame, length: int, total: int, min_diver
     return longer, states.select(F.col("context").alias("key"), F.col("size").alias("n"), F.col("rest").alias("gain"))
 
 
+def _counted_by_text(places: np.ndarray, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of each text and how often each occurs; those of text i end at the value i + 1 of the first array.
+
+    ``places`` has the token that each key belongs to, and text i begins at token ``first[i]``.
+    """
+    text = np.searchsorted(first, places, side="right") - 1
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
+    begin = np.flatnonzero(fresh)
+    return np.searchsorted(text[begin], np.arange(len(first))), keys[begin], np.diff(begin, append=len(keys)).astype(np.int32)
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Score every text of ``docs``: columns ``keep``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
@@ -346,19 +370,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
                     ask |= more_words & ~found
                 places.append(np.flatnonzero(ask))
                 sent.append(keys[ask])
-            place, keys = np.concatenate(places), np.concatenate(sent)
-            order = np.argsort(place, kind="stable")
-            ends, starts = np.searchsorted(place[order], tokens.first), tokens.first[:-1]
+            ends, keys, times = _counted_by_text(np.concatenate(places), np.concatenate(sent), tokens.first)
+            starts = tokens.first[:-1]
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(c) for c in keep], pa.array(np.diff(tokens.first), pa.int64()),
                 pa.array(np.add.reduceat(found, starts, dtype=np.int64)), pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(full, starts)), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))],
-                [*keep, "n_tokens", "n_known", "base_score", "score", "rare"])
+                pa.array(np.add.reduceat(full, starts)), *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(c))
+                                                           for c in (keys.view(np.int64), times))],
+                [*keep, "n_tokens", "n_known", "base_score", "score", "rare", "times"])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     rows = docs.select(*keep, "text").mapInArrow(
-        score, kinds + "n_tokens long, n_known long, base_score double, score double, rare array<long>")
+        score, kinds + "n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<int>")
     # A rare word's own count adds to both scores, all other gains only to the tree's.
     counted, known = F.log10(F.col("n") + 1.0), []
     if more_words:
@@ -366,9 +389,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
     if more_gains:
         known.append(tree.rare_gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain"))
     if not known:
-        return rows.drop("rare")
+        return rows.drop("rare", "times")
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text_scores")
-    asked = rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    # Each text asks for a key once, so its keys cross the network only on their way to the join.
+    asked = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("asked")).select(
+        "row", F.col("asked.rare").alias("key"), F.col("asked.times").alias("times"))
     times = F.col("times")
     rare = asked.join(reduce(DataFrame.unionByName, known), "key").groupBy("row").agg(
         F.sum(F.col("seen") * times).alias("seen"), F.sum(F.col("base") * times).alias("base_gain"), F.sum(F.col("gain") * times).alias("gain"))
@@ -376,5 +401,5 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
     def plus(name: str, extra: str) -> Column:
         return (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
 
-    return (rows.drop("rare").join(rare, "row", "left")
+    return (rows.drop("rare", "times").join(rare, "row", "left")
             .select(*keep, "n_tokens", plus("n_known", "seen"), plus("base_score", "base_gain"), plus("score", "gain")))

@@ -250,6 +250,18 @@ def test_tree_equals_counting_by_hand(spark, rng, monkeypatch):
         assert np.allclose([found[i] for i in range(len(texts))], expected, rtol=1e-9)
 
 
+def test_repeated_rare_words_are_asked_for_once(spark, monkeypatch):
+    monkeypatch.setattr(suffix_model, "SENT_WORDS", 1)
+    texts = ["a b a b a", "b b b c", "", None, "unseen unseen a"]
+    docs = table(spark, list(enumerate(texts)))
+    tree = suffix_model.fit_suffix_tree(docs.filter("doc_id < 4"))
+    scored = suffix_model.score_texts(docs, tree)
+    # The only sums are those of each text: its words are counted before they leave the task.
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+    assert {r.doc_id: r.n_known for r in scored.collect()} == {0: 6, 1: 5, 2: 1, 3: 1, 4: 2}
+
+
 def test_archives_round_trip(spark):
     from hookline.llm import warc
     big = "<p>é</p>" * 30_000
