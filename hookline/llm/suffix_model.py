@@ -46,6 +46,8 @@ SMOOTHING = 20.0
 KEPT_COUNTS = 2_000_000
 # Tasks get the set of contexts, to skip needless sequences, only if it has at most so many.
 SENT_KEYS = 2_000_000
+# Tasks get one bit for each value of so many leading bits of a key, 8 MB in all.
+MARK_BITS = 26
 # Steps from the first key with the same leading bits before a binary search takes over.
 SLOT_STEPS = 6
 # Counted sequences in one group that merges them, about.
@@ -330,6 +332,23 @@ def _grow(texts: DataFrame, level: DataFrame, length: int, total: int, min_diver
     return longer, states.select(F.col("context").alias("key"), F.col("size").alias("n"), F.col("rest").alias("gain"))
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit for each value of the leading bits of a key, set if any of ``keys(key)`` begins with them."""
+    place = F.shiftrightunsigned("key", 64 - MARK_BITS)
+    blocks = keys.select(F.shiftright(place, 6).alias("block"), place.alias("place")).groupBy("block").agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
+    block, bits = _collect(blocks, ["block", "bits"])
+    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    marks[block] = bits.view(np.uint64)
+    return marks
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be among those that were marked; the others surely are not."""
+    place = keys >> np.uint64(64 - MARK_BITS)
+    return (marks[(place >> np.uint64(6)).view(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _counted_by_text(places: np.ndarray, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of each text and how often each occurs; those of text i end at the value i + 1 of the first array.
 
@@ -350,12 +369,20 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
     ``score`` is the log10 probability of the whole text and its end under the tree,
     ``base_score`` the one under single word counts. A null text is empty: only its end counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.common, tree.frequent))
     size, longest = tree.total + tree.distinct + 1, tree.max_context + 1
     more_words, more_gains = tree.rare_words is not None, tree.rare_gains is not None
+    # A rare word's own count adds to both scores, all other gains only to the tree's.
+    counted, known = F.log10(F.col("n") + 1.0), []
+    if more_words:
+        known.append(tree.rare_words.select("key", F.lit(1).alias("seen"), counted.alias("base"), counted.alias("gain")))
+    if more_gains:
+        known.append(tree.rare_gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain"))
+    # Most sequences of a text have no gain at all; the marks tell without a join.
+    marks = _marks(reduce(DataFrame.unionByName, known).select("key")) if known else None
+    shared = docs.sparkSession.sparkContext.broadcast((tree.common, tree.frequent, marks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, frequent = shared.value
+        common, frequent, marks = shared.value
         for batch in text_slices(batches):
             tokens = _tokens(batch.column("text"))
             found, count = common.find(tokens.hashes)
@@ -368,8 +395,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
                 ask = more_gains & ~has & (keys != 0)
                 if length == 1:
                     ask |= more_words & ~found
-                places.append(np.flatnonzero(ask))
-                sent.append(keys[ask])
+                place = np.flatnonzero(ask)
+                if len(place):
+                    place = place[_marked(marks, keys[place])]
+                places.append(place)
+                sent.append(keys[place])
             ends, keys, times = _counted_by_text(np.concatenate(places), np.concatenate(sent), tokens.first)
             starts = tokens.first[:-1]
             yield pa.RecordBatch.from_arrays([
@@ -382,12 +412,6 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
     rows = docs.select(*keep, "text").mapInArrow(
         score, kinds + "n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<int>")
-    # A rare word's own count adds to both scores, all other gains only to the tree's.
-    counted, known = F.log10(F.col("n") + 1.0), []
-    if more_words:
-        known.append(tree.rare_words.select("key", F.lit(1).alias("seen"), counted.alias("base"), counted.alias("gain")))
-    if more_gains:
-        known.append(tree.rare_gains.select("key", F.lit(0).alias("seen"), F.lit(0.0).alias("base"), "gain"))
     if not known:
         return rows.drop("rare", "times")
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "text_scores")

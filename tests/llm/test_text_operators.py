@@ -262,6 +262,14 @@ def test_repeated_rare_words_are_asked_for_once(spark, monkeypatch):
     assert {r.doc_id: r.n_known for r in scored.collect()} == {0: 6, 1: 5, 2: 1, 3: 1, 4: 2}
 
 
+def test_marks_hold_every_key_and_few_others(spark):
+    rng = np.random.default_rng(4)
+    keys = np.append(rng.integers(0, np.iinfo(np.uint64).max, 3000, np.uint64), [np.uint64(0), np.iinfo(np.uint64).max])
+    marks = suffix_model._marks(spark.createDataFrame([(int(k),) for k in keys.view(np.int64)], "key long"))
+    assert suffix_model._marked(marks, keys).all()
+    assert suffix_model._marked(marks, rng.integers(0, np.iinfo(np.uint64).max, 100_000, np.uint64)).sum() < 50
+
+
 def test_archives_round_trip(spark):
     from hookline.llm import warc
     big = "<p>é</p>" * 30_000
