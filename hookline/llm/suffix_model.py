@@ -48,6 +48,8 @@ KEPT_COUNTS = 2_000_000
 SENT_KEYS = 2_000_000
 # Tasks get one bit for each value of so many leading bits of a key, 8 MB in all.
 MARK_BITS = 26
+# Rare keys are looked up in so many portions, one after another, and only one needs room for its shuffle.
+LOOKUPS = 4
 # Steps from the first key with the same leading bits before a binary search takes over.
 SLOT_STEPS = 6
 # Counted sequences in one group that merges them, about.
@@ -418,9 +420,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: tuple[str, ...] = ("doc
     # Each text asks for a key once, so its keys cross the network only on their way to the join.
     asked = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("asked")).select(
         "row", F.col("asked.rare").alias("key"), F.col("asked.times").alias("times"))
-    times = F.col("times")
-    rare = asked.join(reduce(DataFrame.unionByName, known), "key").groupBy("row").agg(
-        F.sum(F.col("seen") * times).alias("seen"), F.sum(F.col("base") * times).alias("base_gain"), F.sum(F.col("gain") * times).alias("gain"))
+    times, gains = F.col("times"), reduce(DataFrame.unionByName, known)
+    found = []
+    for portion in range(LOOKUPS):
+        mine = F.pmod("key", F.lit(LOOKUPS)) == portion
+        found.append(staged(asked.filter(mine).join(gains.filter(mine), "key").groupBy("row").agg(
+            F.sum(F.col("seen") * times).alias("seen"), F.sum(F.col("base") * times).alias("base_gain"),
+            F.sum(F.col("gain") * times).alias("gain")), "rare_gains"))
+    rare = reduce(DataFrame.unionByName, found).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("seen", "base_gain", "gain")])
 
     def plus(name: str, extra: str) -> Column:
         return (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
